@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import MART_NAMES, MONEY_SUM
+from salesmart.session import shared_dir
 from salesmart.sources.tables import Tables, read_table, write_table
 
 
@@ -256,35 +257,46 @@ def mart_reconciliation(t: Tables) -> DataFrame:
     )
 
 
-# Jobs over a folder holding the warehouse tables.
+# Jobs over a folder holding the warehouse tables. Each mart job publishes
+# its mart as its own table in the session's shared folder, replacing any
+# earlier copy, and returns the published table.
+
+def publish_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
+    """Write ``mart`` as the table ``name`` under the shared marts folder and return it."""
+    target = shared_dir(spark, "marts")
+    write_table(mart, target, name)
+    return read_table(spark, target, name)
+
 
 def report_product_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return report_product(t.fact_sales, t.dim_product)
+    return publish_mart(spark, "report_product", report_product(t.fact_sales, t.dim_product))
 
 
 def report_customer_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return report_customer(t.fact_sales, t.dim_customer, t.dim_location)
+    mart = report_customer(t.fact_sales, t.dim_customer, t.dim_location)
+    return publish_mart(spark, "report_customer", mart)
 
 
 def report_time_job(spark: SparkSession, folder: str) -> DataFrame:
-    return report_time(Tables(spark, folder).fact_sales)
+    return publish_mart(spark, "report_time", report_time(Tables(spark, folder).fact_sales))
 
 
 def report_store_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return report_store(t.fact_sales, t.dim_store, t.dim_location)
+    return publish_mart(spark, "report_store", report_store(t.fact_sales, t.dim_store, t.dim_location))
 
 
 def report_supplier_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return report_supplier(t.fact_sales, t.dim_product, t.dim_supplier, t.dim_location)
+    mart = report_supplier(t.fact_sales, t.dim_product, t.dim_supplier, t.dim_location)
+    return publish_mart(spark, "report_supplier", mart)
 
 
 def report_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return report_quality(t.fact_sales, t.dim_product)
+    return publish_mart(spark, "report_quality", report_quality(t.fact_sales, t.dim_product))
 
 
 def mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,8 +305,6 @@ def mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the marts of the warehouse in ``folder`` to the session's shared folder."""
-    from salesmart.session import shared_dir
-
     return build_marts(spark, folder, shared_dir(spark, "marts"))
 
 
@@ -368,3 +378,16 @@ MART_RECONCILIATION_SQL = "\nUNION ALL\n".join(
     f"CAST((SELECT count(*) FROM fact_sales) - count(*) AS BIGINT) AS missing_sales FROM {src}"
     for scope, src in _RESOLVED.items()
 )
+
+# Reference query: row counts of the six published marts.
+BUILD_MARTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS mart_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for name, sql in [
+        ("report_product", REPORT_PRODUCT_SQL),
+        ("report_customer", REPORT_CUSTOMER_SQL),
+        ("report_time", REPORT_TIME_SQL),
+        ("report_store", REPORT_STORE_SQL),
+        ("report_supplier", REPORT_SUPPLIER_SQL),
+        ("report_quality", REPORT_QUALITY_SQL),
+    ]
+)
