@@ -1,22 +1,22 @@
 """Approximate profiles for very large loads.
 
-Distinct counts use HyperLogLog++ sketches and quantiles use mergeable
-quantile summaries. Both are ordinary partial aggregates: every task builds
+Distinct counts use HyperLogLog sketches (the DataSketches implementation
+built into Spark) and quantiles use mergeable quantile summaries. Both are ordinary partial aggregates: every task builds
 a small fixed-size sketch, and only sketches cross the shuffle, so a column
 or key of any size costs the same memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import RAW_COLUMNS
 from salesmart.sources.tables import Tables
 
-# Relative standard deviation of the HyperLogLog++ estimates; it keeps the
-# estimate well inside 5% and exact for small counts in practice.
-DISTINCT_RSD = 0.005
+# log2 of the number of HyperLogLog buckets: 2^14 buckets give a relative
+# standard error of about 0.8%, so a 5% error is a six-sigma event.
+SKETCH_LG_K = 14
 
 # Below this estimate a distinct count is recounted exactly. Such keys have
 # few distinct values, so the exact count is a small aggregation.
@@ -26,6 +26,17 @@ EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10000
 
 
+def distinct_estimate(value) -> Column:
+    """Estimated number of distinct non-NULL values of a text or number column.
+
+    The sketch ignores empty strings, so every value is prefixed with one
+    character first; '' then counts as a value like any other.
+    """
+    col = F.col(value) if isinstance(value, str) else value
+    marked = F.concat(F.lit("v"), col.cast("string"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, SKETCH_LG_K))
+
+
 def _exact_when_small(estimates: DataFrame, pairs: DataFrame, key: str, estimate: str) -> DataFrame:
     """Replace ``estimate`` by the exact distinct count where it is below ``EXACT_BELOW``.
 
@@ -59,7 +70,7 @@ def approx_distinct_customers_by_country(t: Tables) -> DataFrame:
     estimates = (
         located.groupBy("country")
         .agg(
-            F.approx_count_distinct("value", DISTINCT_RSD).alias("customers_approx"),
+            distinct_estimate("value").alias("customers_approx"),
             F.count("value").alias("_ids"),
         )
         .where(F.col("_ids") > 0)
@@ -111,7 +122,7 @@ def approx_column_profile(t: Tables) -> DataFrame:
     )
     estimates = pairs.groupBy("column_name").agg(
         (F.count(F.lit(1)) - F.count("value")).alias("null_count"),
-        F.approx_count_distinct("value", DISTINCT_RSD).alias("distinct_approx"),
+        distinct_estimate("value").alias("distinct_approx"),
         F.count(F.lit(1)).alias("row_count"),
     )
     return _exact_when_small(estimates, pairs, "column_name", "distinct_approx").select(
