@@ -1,19 +1,31 @@
 """Deterministic dense surrogate keys.
 
 ``row_number()`` over an unpartitioned window would move every row into one
-task. Instead the rows are range-partitioned on the key order, numbered
-inside each partition, and shifted by the running total of the sizes of the
-earlier partitions. The result equals a global ``row_number`` over the same
-order for any partition count, so a key always names the same content on
-the same input.
+task. Instead the rows are range-partitioned on the key order and sorted
+inside each partition; every row records its partition and position, and
+the rows are written once as a staging table in the shared checkpoint
+folder. From that table each partition's size is counted (one number per
+partition, read from a single column), the running total of the earlier
+partitions' sizes becomes the partition's offset, and a row's key is its
+offset plus its position inside the partition.
+
+The result equals a global ``row_number`` over the same order for any
+partition count, so a key always names the same content on the same input.
+Because the numbered rows come from the stored copy, every later use of the
+table (a child table's lookup, a write, an audit) sees the same keys, even
+when an executor is lost and its work is redone; and plans that use the
+table do not recompute it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+from itertools import accumulate
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import default_parallelism
+from salesmart.session import default_parallelism, shared_dir
 
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the position inside the partition below it.
@@ -30,29 +42,32 @@ def dense_keys(
     """Prepend ``key`` = 1..N numbered by ``order`` (default: all columns), NULLs first.
 
     Rows that tie on every ordering column are interchangeable, so their keys
-    may be swapped among them without changing the result.
+    may be swapped among them without changing the result. The call runs the
+    numbering (two small jobs besides the sort) and returns a table read from
+    the checkpoint folder.
     """
+    spark = df.sparkSession
     order = list(order or df.columns)
-    n = partitions or default_parallelism(df.sparkSession)
+    n = partitions or default_parallelism(spark)
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
-    tagged = (
+    staging = shared_dir(spark, "keys", f"{key}-{uuid.uuid4().hex}")
+    (
         df.repartitionByRange(n, *sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_row", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright("_row", _POSITION_BITS))
+        .write.parquet(staging)
     )
-    # One row per partition: the table is bounded by the partition count.
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        F.coalesce(
-            F.sum("_size").over(
-                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("_offset"),
+    stored = spark.read.parquet(staging)
+    part = F.shiftright("_row", _POSITION_BITS)
+    # One row per non-empty partition: bounded by the partition count.
+    sizes = dict(stored.groupBy(part.alias("p")).count().collect())
+    counts = [sizes.get(p, 0) for p in range(max(sizes, default=-1) + 1)]
+    offsets = [0] + list(accumulate(counts))[:-1]
+    offset = F.element_at(
+        F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
+        (part + 1).cast("int"),
     )
-    numbered = tagged.join(F.broadcast(offsets), "_part").withColumn(
-        key, F.col("_offset") + F.col("_row").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1)
+    numbered = stored.withColumn(
+        key, offset + F.col("_row").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1)
     )
     return numbered.select(key, *df.columns)
