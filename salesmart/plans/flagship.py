@@ -24,3 +24,23 @@ class _Built:
 def top_stores_from_raw(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Top ``k`` stores by revenue over the warehouse modelled from ``folder``'s raw table."""
     return top_stores(_Built(build_warehouse(Tables(spark, folder).raw_data)), k)
+
+
+def _reference_sql() -> str:
+    from salesmart.plans.warehouse import DIM_LOCATION_SQL, DIM_STORE_SQL, FACT_SALES_SQL
+
+    return f"""
+WITH loc AS ({DIM_LOCATION_SQL}), sto AS ({DIM_STORE_SQL}), f AS ({FACT_SALES_SQL}),
+g AS (
+  SELECT s.store_name, l.city, l.country, CAST(sum(f.total_price) AS DECIMAL(28,2)) AS total_revenue
+  FROM f JOIN sto s ON s.store_id = f.store_id LEFT JOIN loc l ON l.location_id = s.location_id
+  GROUP BY ALL
+)
+SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, store_name NULLS FIRST,
+    city NULLS FIRST, country NULLS FIRST) AS INTEGER) AS rank, *
+FROM g ORDER BY rank LIMIT 5
+"""
+
+
+# Reference query (DuckDB): the top five stores modelled from the raw table.
+TOP_STORES_FROM_RAW_SQL = _reference_sql()
