@@ -55,6 +55,32 @@ def attach_by_blank_key(
     return joined
 
 
+# Number of buckets over which rows with a NULL lookup key are spread.
+NULL_KEY_BUCKETS = 1024
+
+
+def spread_key(key, *spread_by) -> Column:
+    """Join key that keeps rows with a NULL ``key`` from piling onto one task.
+
+    A NULL key never matches in an equi-join, but hash partitioning sends
+    every such row to the same task. The struct (key, bucket) has bucket 0
+    for real keys, and for NULL keys a hash bucket of ``spread_by``, so the
+    unmatched rows spread over the cluster while matches are unchanged (a
+    struct holding a NULL field never equals anything).
+    """
+    k = F.col(key) if isinstance(key, str) else key
+    bucket = F.when(
+        k.isNull(), F.pmod(F.xxhash64(*spread_by), F.lit(NULL_KEY_BUCKETS)) + 1
+    ).otherwise(F.lit(0).cast("long"))
+    return F.struct(k.alias("k"), bucket.alias("b"))
+
+
+def dimension_key(key) -> Column:
+    """The dimension side of :func:`spread_key`: (key, 0)."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.struct(k.alias("k"), F.lit(0).cast("long").alias("b"))
+
+
 def first_per_key(df: DataFrame, key: str, order: list[str], keep: list[str]) -> DataFrame:
     """One row per ``key``: the row lowest in ``order`` (NULL first, text by code point).
 

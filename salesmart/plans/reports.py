@@ -135,14 +135,12 @@ _LEVELS = {0: "month", 1: "year", 3: "total"}
 
 
 def sales_trends(t: Tables) -> DataFrame:
-    """Revenue per month, per year and overall in one rollup; levels tell subtotals from NULL dates."""
-    fact = t.fact_sales.select(
-        F.year("sale_date").alias("sale_year"), F.month("sale_date").alias("sale_month"),
-        "total_price",
-    )
-    rolled = fact.rollup("sale_year", "sale_month").agg(
-        F.sum("total_price").alias("_revenue"),
-        F.count(F.lit(1)).alias("sales"),
+    """Revenue per month, per year and overall; levels tell subtotals from NULL dates."""
+    # Months first (combined inside each task), then the rollup over at most
+    # one row per month, so the fact itself is never multiplied by the rollup.
+    rolled = monthly_sales(t.fact_sales).rollup("sale_year", "sale_month").agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_sales").cast("long").alias("sales"),
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, "month").when(F.col("_gid") == 1, "year").otherwise("total")
