@@ -32,6 +32,12 @@ class Tables:
         return read_table(self.spark, self.folder, name)
 
 
+def register_views(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Make the stored tables queryable by name in ``spark.sql``."""
+    for name in names:
+        read_table(spark, folder, name).createOrReplaceTempView(name)
+
+
 def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite", **options) -> str:
     """Write ``df`` as the table ``name``; by default a rerun replaces the table.
 
@@ -88,3 +94,20 @@ def read_jdbc(
             properties=properties,
         )
     return spark.read.jdbc(url, table, properties=properties)
+
+
+def write_tables_jdbc(
+    tables: dict[str, DataFrame],
+    url: str,
+    mode: str,
+    properties: dict[str, str],
+    order: list[str] | None = None,
+    num_partitions: int | None = None,
+) -> None:
+    """Write several tables over JDBC in ``order`` (parents before children).
+
+    Each table is written by parallel tasks; ``num_partitions`` caps the
+    number of concurrent connections per table.
+    """
+    for name in order or list(tables):
+        write_jdbc(tables[name], url, name, mode, properties, num_partitions=num_partitions)

@@ -1,0 +1,39 @@
+"""JDBC round trip through an embedded in-memory Derby database (no server)."""
+
+from decimal import Decimal
+
+from salesmart.sources.tables import read_jdbc, write_jdbc, write_tables_jdbc
+
+URL = "jdbc:derby:memory:salesmart_test;create=true"
+PROPS = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+
+
+def test_mart_round_trip(spark):
+    mart = spark.createDataFrame(
+        [("Pets One", "Lima", None, Decimal("19.98"), 9.99), ("Pets Two", None, "Peru", None, None)],
+        "store_name string, city string, country string, total_revenue decimal(28,2), avg_check double",
+    )
+    write_jdbc(mart, URL, "report_store", "overwrite", PROPS, num_partitions=2)
+    back = read_jdbc(spark, URL, "report_store", PROPS)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, mart.collect()), key=repr)
+
+
+def test_parents_first_and_partitioned_read(spark):
+    parent = spark.createDataFrame([(i, f"s{i}") for i in range(1, 21)], "store_id long, store_name string")
+    child = spark.createDataFrame([(i, i % 20 + 1) for i in range(100)], "sale_id long, store_id long")
+    write_tables_jdbc({"fact_sales": child, "dim_store": parent}, URL, "overwrite", PROPS,
+                      order=["dim_store", "fact_sales"])
+    back = read_jdbc(spark, URL, "fact_sales", PROPS, partition_column="sale_id",
+                     lower_bound=0, upper_bound=100, num_partitions=4)
+    assert back.rdd.getNumPartitions() == 4
+    assert back.count() == 100
+    assert read_jdbc(spark, URL, "dim_store", PROPS).count() == 20
+
+
+def test_views_make_tables_queryable(spark, tmp_path):
+    from salesmart.sources.tables import register_views, write_table
+
+    folder = str(tmp_path)
+    write_table(spark.createDataFrame([(1, "a"), (2, "b")], "store_id long, store_name string"), folder, "dim_store")
+    register_views(spark, folder, ["dim_store"])
+    assert spark.sql("SELECT max(store_id) AS m FROM dim_store").first().m == 2
