@@ -61,13 +61,15 @@ def dense_keys(
     part = F.shiftright("_row", _POSITION_BITS)
     # One row per non-empty partition: bounded by the partition count.
     sizes = dict(stored.groupBy(part.alias("p")).count().collect())
-    counts = [sizes.get(p, 0) for p in range(max(sizes, default=-1) + 1)]
-    offsets = [0] + list(accumulate(counts))[:-1]
-    offset = F.element_at(
-        F.array(*[F.lit(o).cast("long") for o in offsets] or [F.lit(0).cast("long")]),
-        (part + 1).cast("int"),
+    parts = sorted(sizes)
+    offsets = [0] + list(accumulate(sizes[p] for p in parts))[:-1]
+    # One row per partition, so broadcasting it is bounded by the partition count.
+    table = spark.createDataFrame(
+        [(int(p), int(o)) for p, o in zip(parts, offsets)], "_part long, _offset long"
     )
-    numbered = stored.withColumn(
-        key, offset + F.col("_row").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1)
+    numbered = (
+        stored.withColumn("_part", part)
+        .join(F.broadcast(table), "_part")
+        .withColumn(key, F.col("_offset") + F.col("_row").bitwiseAND(F.lit(_POSITION_MASK)) + F.lit(1))
     )
     return numbered.select(key, *df.columns)

@@ -38,3 +38,11 @@ def test_source_key_is_64_bit(spark):
     assert keys == [10001, 10001, 3000000005]
     wide = [r.k for r in df.select(source_key("f", "i", 10**9).alias("k")).collect()]
     assert wide[0] != wide[1]
+
+
+def test_decimal_rule_takes_the_money_type(spark):
+    from pyspark.sql.types import DecimalType
+
+    df = spark.createDataFrame([("19.49",), ("0.49",), ("4.5",)], "s string")
+    whole = [r.d for r in df.select(decimal_rule("s", DecimalType(10, 0)).alias("d")).collect()]
+    assert whole == [Decimal("19"), Decimal("0"), Decimal("5")]

@@ -171,3 +171,15 @@ def test_rerun_of_model_replaces_tables(spark, tmp_path):
     fact = spark.read.parquet(f"{target}/fact_sales.parquet")
     assert fact.count() == 4
     assert fact.where(F.col("sale_date") == dt.date(2021, 2, 3)).count() == 4
+
+
+def test_first_version_per_source_id(spark):
+    from salesmart.plans.warehouse import build_fact_sales
+
+    records = [base_record(id=1, customer_email="a@x.example"), base_record(id=2, customer_email="b@x.example")]
+    t = built(spark, records)
+    fact = build_fact_sales(
+        raw_frame(spark, records), t.dim_customer, t.dim_seller, t.dim_product, t.dim_store, on_conflict="first"
+    ).collect()
+    assert len(fact) == 2
+    assert {r.customer_id for r in fact} == {min(r.customer_id for r in t.dim_customer.collect())}
