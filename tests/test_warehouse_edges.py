@@ -47,19 +47,25 @@ def test_shard_local_ids_become_global(spark):
     assert sorted(r.source_id for r in t.fact_sales.collect()) == [1, 10001]
 
 
+def stores_of(spark, records):
+    from salesmart.plans.warehouse import build_dim_location, build_dim_store
+
+    raw = raw_frame(spark, records)
+    return build_dim_store(raw, build_dim_location(raw)).collect()
+
+
 def test_store_survivor_is_lowest_phone_with_null_first(spark):
-    t = built(spark, [
+    stores = stores_of(spark, [
         base_record(id=1, store_phone="10", store_email="ten@x.example"),
         base_record(id=2, store_phone=None, store_email="null@x.example"),
         base_record(id=3, store_phone="9", store_email="nine@x.example"),
     ])
-    stores = t.dim_store.collect()
     assert len(stores) == 1 and stores[0].phone is None and stores[0].email == "null@x.example"
-    t2 = built(spark, [
+    stores = stores_of(spark, [
         base_record(id=1, store_phone="10", store_email="ten@x.example"),
         base_record(id=3, store_phone="9", store_email="nine@x.example"),
     ])
-    assert t2.dim_store.collect()[0].phone == "10"
+    assert stores[0].phone == "10" and stores[0].email == "ten@x.example"
 
 
 def test_store_names_compare_exactly(spark):
