@@ -323,6 +323,35 @@ def store_monthly_revenue(t: Tables) -> DataFrame:
     )
 
 
+# Weekday names in ISO order, Monday (1) to Sunday (7).
+WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def store_weekday_revenue(t: Tables) -> DataFrame:
+    """Sales, revenue and mean sale per store and ISO weekday, to plan staffing.
+
+    Dated sales whose store resolves; the fact is reduced per (store, weekday)
+    before the store names are attached.
+    """
+    iso_day = (F.dayofweek("sale_date") + 5) % 7 + 1
+    per_day = (
+        _dated(t)
+        .where(F.col("store_id").isNotNull())
+        .groupBy("store_id", iso_day.alias("weekday"))
+        .agg(
+            F.count(F.lit(1)).alias("sales"),
+            F.sum("total_price").alias("_revenue"),
+            F.count("total_price").alias("_priced"),
+        )
+    )
+    names = F.element_at(F.array(*[F.lit(d) for d in WEEKDAYS]), F.col("weekday"))
+    return per_day.join(t.dim_store.select("store_id", "store_name"), "store_id").select(
+        "store_id", "store_name", F.col("weekday").cast("int").alias("weekday"),
+        names.alias("weekday_name"), "sales",
+        money("_revenue").alias("total_revenue"), mean("_revenue", "_priced").alias("avg_check"),
+    )
+
+
 def _job(fn):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return fn(Tables(spark, folder))
@@ -348,6 +377,7 @@ repeat_purchase_rate_job = _job(repeat_purchase_rate)
 customer_spend_distribution_job = _job(customer_spend_distribution)
 revenue_by_age_band_job = _job(revenue_by_age_band)
 store_monthly_revenue_job = _job(store_monthly_revenue)
+store_weekday_revenue_job = _job(store_weekday_revenue)
 
 
 # Reference queries (DuckDB).
@@ -497,3 +527,12 @@ WITH g AS (SELECT f.store_id, s.store_name, CAST(year(f.sale_date) AS INTEGER) A
 SELECT a.*, b.total_revenue AS prev_month_revenue FROM g a LEFT JOIN g b
   ON b.store_id = a.store_id AND b.sale_year * 12 + b.sale_month = a.sale_year * 12 + a.sale_month - 1
 """
+
+STORE_WEEKDAY_REVENUE_SQL = """
+SELECT f.store_id, s.store_name, CAST(isodow(f.sale_date) AS INTEGER) AS weekday,
+  ['Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'][isodow(f.sale_date)] AS weekday_name,
+  CAST(count(*) AS BIGINT) AS sales, CAST(sum(f.total_price) AS DECIMAL(28,2)) AS total_revenue,
+  CAST(sum(f.total_price) AS DOUBLE) / nullif(count(f.total_price), 0) AS avg_check
+FROM fact_sales f JOIN dim_store s ON s.store_id = f.store_id
+WHERE f.sale_date IS NOT NULL GROUP BY ALL
+"""
