@@ -25,7 +25,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import default_parallelism, shared_dir
+from salesmart.session import shared_dir
 
 # monotonically_increasing_id() puts the partition index above bit 33 and
 # the position inside the partition below it.
@@ -48,12 +48,16 @@ def dense_keys(
     """
     spark = df.sparkSession
     order = list(order or df.columns)
-    n = partitions or default_parallelism(spark)
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
     staging = shared_dir(spark, "keys", f"{key}-{uuid.uuid4().hex}")
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges of a small table; merged ranges stay in order, so the numbering
+    # is unchanged and a small dimension is not written as many tiny files.
+    ranged = (
+        df.repartitionByRange(partitions, *sort_cols) if partitions else df.repartitionByRange(*sort_cols)
+    )
     (
-        df.repartitionByRange(n, *sort_cols)
-        .sortWithinPartitions(*sort_cols)
+        ranged.sortWithinPartitions(*sort_cols)
         .withColumn("_row", F.monotonically_increasing_id())
         .write.parquet(staging)
     )

@@ -30,12 +30,3 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return "/".join([checkpoint_dir(spark), "salesmart", *parts])
-
-
-def default_parallelism(spark: SparkSession) -> int:
-    """Number of partitions to use for a shuffle the job starts itself."""
-    value = spark.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        return max(1, int(value))
-    except ValueError:
-        return max(1, spark.sparkContext.defaultParallelism)
