@@ -189,3 +189,20 @@ def test_first_version_per_source_id(spark):
     ).collect()
     assert len(fact) == 2
     assert {r.customer_id for r in fact} == {min(r.customer_id for r in t.dim_customer.collect())}
+
+
+def test_store_weekday_uses_iso_days(spark):
+    from salesmart.plans.analytics import store_weekday_revenue
+
+    t = built(spark, [
+        base_record(id=1, sale_date="2/3/2021", sale_total_price="4.00"),
+        base_record(id=2, sale_date="2/7/2021", sale_total_price="6.00"),
+        base_record(id=3, sale_date="2/8/2021", sale_total_price=None),
+    ])
+    got = {r.weekday: (r.weekday_name, r.sales, r.total_revenue, r.avg_check)
+           for r in store_weekday_revenue(t).collect()}
+    assert got == {
+        3: ("Wednesday", 1, Decimal("4.00"), 4.0),
+        7: ("Sunday", 1, Decimal("6.00"), 6.0),
+        1: ("Monday", 1, None, None),
+    }
