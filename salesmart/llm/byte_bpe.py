@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import tiktoken
 from pyspark import SparkFiles
@@ -23,7 +24,7 @@ from salesmart.llm.batches import in_groups, texts_of
 from salesmart.llm.pretokens import piece_starts
 
 #: Pieces whose ids a worker keeps; beyond that the table starts anew.
-PIECES_KEPT = 1_000_000
+PIECES_KEPT = 400_000
 #: How pieces look; one piece alone is one match.
 PIECE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -113,7 +114,7 @@ def encode(df: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "t
         table, lengths = _table(path), _token_bytes(path)[2]
         for batch in batches:
             texts = texts_of(batch.column(1))
-            for first, end in in_groups(texts, 1 << 22):
+            for first, end in in_groups(texts, 1 << 21):
                 ids = id_lists(list(encode_texts(texts[first:end], table)))
                 ends = np.cumsum(lengths[ids.values.to_numpy()])
                 bounds = ids.offsets.to_numpy()
@@ -145,9 +146,7 @@ def decode(df: DataFrame, ranks: str, ids_col: str = "token_ids", out_col: str =
     name = share_file(df, ranks)
 
     @F.pandas_udf("binary")
-    def joined(lists):
-        import pandas as pd
-
+    def joined(lists: pd.Series) -> pd.Series:
         data, starts, lengths = _token_bytes(SparkFiles.get(name))
         out, rows = [], [x if x is not None else () for x in lists]
         for ids in rows:

@@ -12,12 +12,29 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import byte_bpe, record_files
+from salesmart.llm import (
+    byte_bpe,
+    chunk_dedup,
+    contamination,
+    record_files,
+    sharding,
+    simhash,
+    url_rules,
+)
 from salesmart.llm.batches import tokenizer_file
 from salesmart.session import shared_dir
 
 #: The id written after each document.
 END_OF_DOCUMENT = 2
+#: Shards that documents are dealt to.
+SHARDS = 16
+#: Which sites to take pages from: verdict, host and path.
+SITE_RULES = [
+    ("block", "net", "/"),
+    ("allow", "example.net", "/en/"),
+    ("block", "example.com", "/de/"),
+    ("allow", "org", "/fr/"),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,6 +54,43 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by the site rules."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), SITE_RULES)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and the groups that they form."""
+    return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document, by its id."""
+    placed = sharding.assign_shards(_table(spark, folder, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard"
+    )
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats benchmark items, and which."""
+    found = contamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.col("passages.item_id")))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", items), 256).alias("items_sha256"),
+        contamination.is_contaminated(F.col("n_hit"), F.col("n_words")).alias("contaminated"),
+    )
+
+
+def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which of equal documents stays."""
+    return chunk_dedup.exact_duplicates(_table(spark, folder, "documents"))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents by byte-level BPE, decode the ids and digest both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
