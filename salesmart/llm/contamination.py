@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import in_groups, texts_of
+from salesmart.llm.batches import in_groups, texts_of, words_of
 
 #: Characters of text that share a suffix array.
 SHARD_CHARS = 1 << 22
@@ -25,16 +25,6 @@ SHARD_CHARS = 1 << 22
 #: larger benchmark is searched in several passes over the documents.
 WORDS_AT_ONCE = 1_000_000
 
-# Bytes that belong to words stay, in lower case; others become blanks.
-_WORD_BYTES = bytes(
-    b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
-)
-
-
-def words_of(text: str) -> list[bytes]:
-    """Runs of 0-9, a-z and everything beyond ASCII, after lower-casing A-Z."""
-    return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
-
 
 class Suffixes:
     """All starts of windows in a set of benchmark items."""

@@ -9,16 +9,19 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import (
     byte_bpe,
     chunk_dedup,
     contamination,
+    html_text,
+    language_scores,
     record_files,
     sharding,
     simhash,
+    toxicity,
     url_rules,
 )
 from salesmart.llm.batches import tokenizer_file
@@ -26,6 +29,8 @@ from salesmart.session import shared_dir
 
 #: The id written after each document.
 END_OF_DOCUMENT = 2
+#: Documents with at least this toxicity score count as toxic.
+TOXIC_FROM = 0.7
 #: Shards that documents are dealt to.
 SHARDS = 16
 #: Which sites to take pages from: verdict, host and path.
@@ -64,6 +69,28 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
 
 
+def held_out(doc_id: Column) -> Column:
+    """A third of all documents, whose labels are only for measuring."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> dict:
+    """The toxicity network, trained on labelled documents that aren't held out."""
+    labels = _table(spark, folder, "labels")
+    return toxicity.learn(_table(spark, folder, "documents"), labels, ~held_out(F.col("doc_id")))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document."""
+    weights = toxicity_model(spark, folder)
+    scored = _table(spark, folder, "documents").select(
+        "doc_id",
+        F.coalesce(held_out(F.col("doc_id")), F.lit(False)).alias("held_out"),
+        toxicity.toxicity_score(spark, weights, F.col("text")).alias("score"),
+    )
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, by its id."""
     placed = sharding.assign_shards(_table(spark, folder, "documents"), SHARDS)
@@ -91,6 +118,18 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return chunk_dedup.exact_duplicates(_table(spark, folder, "documents"))
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = _table(spark, folder, "pages")
+    texts = html_text.extract_text(pages, html_text.learn(pages))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How predictable each document is, given the whole corpus."""
+    return language_scores.language_scores(_table(spark, folder, "documents"))
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents by byte-level BPE, decode the ids and digest both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
