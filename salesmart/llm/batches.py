@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 
 #: Characters of text that array code works on at once. It bounds a task's
@@ -40,6 +41,27 @@ def words_of(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_WORD_BYTES).split()
 
 
+# Odd random factors: one for each byte value, and one for each place in a word.
+_BYTE_FACTORS, _PLACE_FACTORS = np.random.default_rng(71).integers(0, 1 << 63, (2, 256), np.uint64) * 2 + 1
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word in ``words_of``, by array operations, and each text's number of words."""
+    encoded = [text.encode("utf-8", "surrogatepass") for text in texts]
+    joined = np.frombuffer(b" ".join([b"", *encoded, b""]).translate(_WORD_BYTES), np.uint8)
+    edges = np.flatnonzero(np.diff(joined != 32)) + 1
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+    texts_at = np.cumsum([1, *(len(raw) + 1 for raw in encoded)])
+    counts = np.diff(np.searchsorted(starts, texts_at))
+    if not len(starts):
+        return np.zeros(0, np.uint64), counts
+    firsts = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(firsts, sizes)
+    letters = _BYTE_FACTORS[joined[joined != 32]] * _PLACE_FACTORS[place & 255]
+    mixed = np.add.reduceat(letters, firsts)
+    return (mixed ^ mixed >> np.uint64(32)) * _BYTE_FACTORS[0], counts
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

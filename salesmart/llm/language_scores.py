@@ -12,7 +12,6 @@ more than about the square root of their number.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,33 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm import window_network as net
-from salesmart.llm.batches import in_groups, texts_of, words_of
+from salesmart.llm.batches import in_groups, texts_of, word_hashes
 from salesmart.llm.staging import Staged
 
-#: Buckets of words with counts of their own.
-BUCKETS = 1 << 18
-#: Words whose buckets a worker keeps.
-WORDS_KEPT = 500_000
-
-
-class _Buckets(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        self[word] = bucket = zlib.crc32(word) % BUCKETS
-        return bucket
+#: Bits of a word's bucket; each bucket has a count of its own.
+BUCKET_BITS = 18
+BUCKETS = 1 << BUCKET_BITS
 
 
 def _bucketed(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple]:
     """Batch, first and end row, buckets of all words, and each text's number of words."""
-    bucket = _Buckets().__getitem__
     for batch in batches:
         texts = texts_of(batch.column(column))
         for first, end in in_groups(texts):
-            words = [words_of(text) for text in texts[first:end]]
-            counts = np.array([len(own) for own in words], np.int64)
-            found = np.fromiter((b for own in words for b in map(bucket, own)), np.int64, counts.sum())
-            yield batch, first, end, found, counts
+            hashes, counts = word_hashes(texts[first:end])
+            yield batch, first, end, (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), counts
 
 
 def count_words(texts: DataFrame) -> np.ndarray:
