@@ -23,15 +23,16 @@ WINDOW, STEP = 32, 16
 def new_weights(seed: int = 0) -> dict[str, np.ndarray]:
     draw = np.random.default_rng(seed)
     shapes = {
-        "table": (WORD_ROWS + GROUP_ROWS, WIDTH),
         "input": (2, WIDTH, 3 * HIDDEN),
         "again": (2, HIDDEN, 3 * HIDDEN),
         "attend": (2 * HIDDEN,),
         "out": (2 * HIDDEN,),
     }
-    scale = {"table": 0.1, "input": 0.3, "again": 0.3, "attend": 0.1, "out": 0.3}
+    scale = {"input": 0.3, "again": 0.3, "attend": 0.1, "out": 0.3}
     weights = {k: draw.normal(0, scale[k], shape).astype(np.float32) for k, shape in shapes.items()}
-    return weights | {"gates": np.zeros((2, 3 * HIDDEN), np.float32), "bias": np.zeros(1, np.float32)}
+    # Word vectors start at zero, so that unknown words say nothing.
+    zeros = {"table": (WORD_ROWS + GROUP_ROWS, WIDTH), "gates": (2, 3 * HIDDEN), "bias": (1,)}
+    return weights | {k: np.zeros(shape, np.float32) for k, shape in zeros.items()}
 
 
 def word_rows(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,11 +150,12 @@ def _sum_rows(index: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
     return out
 
 
-def train(texts: list[list[bytes]], labels: np.ndarray, rounds: int = 8, batch: int = 128, seed: int = 0) -> dict:
+def train(texts: list[list[bytes]], labels: np.ndarray, steps: int = 250, batch: int = 128, seed: int = 0) -> dict:
     """Weights that tell texts labelled 1 from those labelled 0.
 
     A text counts as labelled for its highest window, the others say nothing:
-    one passage makes a text toxic. Each round finds those windows anew.
+    one passage makes a text toxic. Each round over the texts finds those
+    windows anew; rounds go on for ``steps`` batches at least.
     """
     weights, draw = new_weights(seed), np.random.default_rng(seed)
     numbers: dict[bytes, int] = {}
@@ -167,7 +169,7 @@ def train(texts: list[list[bytes]], labels: np.ndarray, rounds: int = 8, batch:
     bounds = np.append(firsts, len(ids))
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in weights.items()}
     step = 0
-    for turn in range(rounds):
+    for turn in range(max(4, -(-steps * batch // len(texts)))):
         if turn < 2:
             top = firsts + draw.integers(0, np.diff(bounds))
         else:
