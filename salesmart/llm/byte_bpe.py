@@ -24,7 +24,7 @@ from salesmart.llm.batches import in_groups, texts_of
 from salesmart.llm.pretokens import piece_starts
 
 #: Pieces whose ids a worker keeps; beyond that the table starts anew.
-PIECES_KEPT = 400_000
+PIECES_KEPT = 200_000
 #: How pieces look; one piece alone is one match.
 PIECE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
