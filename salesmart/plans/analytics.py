@@ -352,6 +352,39 @@ def store_weekday_revenue(t: Tables) -> DataFrame:
     )
 
 
+def product_first_sale_lag(t: Tables) -> DataFrame:
+    """Days from each product version's release to its first sale; negative if it sold before."""
+    firsts = t.fact_sales.groupBy("product_id").agg(F.min("sale_date").alias("first_sale"))
+    return t.dim_product.join(firsts, "product_id", "left").select(
+        "product_id", "source_product_id", "product_name", "release_date", "first_sale",
+        F.datediff("first_sale", "release_date").alias("lag_days"),
+    )
+
+
+def supplier_country_mix(t: Tables) -> DataFrame:
+    """Each store's revenue by the country of its products' suppliers, and the shares.
+
+    Sales are summed up per store and product before any join, and a store's
+    total is added up from its countries.
+    """
+    countries = t.dim_supplier.join(t.dim_location.select("location_id", "country"), "location_id", "left")
+    products = t.dim_product.join(countries, "supplier_id", "left").select(
+        "product_id", F.col("country").alias("supplier_country")
+    )
+    sales = t.fact_sales.groupBy("store_id", "product_id").agg(F.sum("total_price").alias("_revenue"))
+    mix = (
+        sales.join(t.dim_store.select("store_id", "store_name"), "store_id")
+        .join(products, "product_id", "left")
+        .groupBy("store_id", "store_name", "supplier_country")
+        .agg(F.sum("_revenue").alias("_revenue"))
+    )
+    whole = F.sum("_revenue").over(Window.partitionBy("store_id"))
+    return mix.select(
+        "store_id", "supplier_country", "store_name", money("_revenue").alias("total_revenue"),
+        (F.col("_revenue").cast("double") / F.nullif(whole.cast("double"), F.lit(0.0))).alias("share"),
+    )
+
+
 def _job(fn):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         return fn(Tables(spark, folder))
@@ -378,6 +411,8 @@ customer_spend_distribution_job = _job(customer_spend_distribution)
 revenue_by_age_band_job = _job(revenue_by_age_band)
 store_monthly_revenue_job = _job(store_monthly_revenue)
 store_weekday_revenue_job = _job(store_weekday_revenue)
+product_first_sale_lag_job = _job(product_first_sale_lag)
+supplier_country_mix_job = _job(supplier_country_mix)
 
 
 # Reference queries (DuckDB).

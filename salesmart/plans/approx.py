@@ -1,7 +1,7 @@
 """Approximate profiles for very large loads.
 
-Distinct counts use HyperLogLog sketches (the DataSketches implementation
-built into Spark) and quantiles use mergeable quantile summaries. Both are ordinary partial aggregates: every task builds
+Distinct counts use theta sketches, which are exact for small counts, and
+quantiles use mergeable summaries. Both are partial aggregates: a task builds
 a small fixed-size sketch, and only sketches cross the shuffle, so a column
 or key of any size costs the same memory.
 """
@@ -14,14 +14,10 @@ from pyspark.sql import functions as F
 from salesmart.schemas import RAW_COLUMNS
 from salesmart.sources.tables import Tables
 
-# log2 of the number of HyperLogLog buckets: 2^14 buckets give a relative
-# standard error of about 0.8%, so a 5% error is a six-sigma event.
+# log2 of the values that a sketch keeps: counts up to 2^14 are exact, and
+# beyond that the relative standard error is about 0.8%.
 SKETCH_LG_K = 14
 
-# Below this estimate a distinct count is recounted exactly. Such keys have
-# few distinct values, so the exact count is a small aggregation.
-EXACT_BELOW = 1000
-
 # Accuracy of percentile_approx: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10000
 
@@ -34,55 +30,15 @@ def distinct_estimate(value) -> Column:
     """
     col = F.col(value) if isinstance(value, str) else value
     marked = F.concat(F.lit("v"), col.cast("string"))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(marked, SKETCH_LG_K))
-
-
-def _exact_when_small(estimates: DataFrame, pairs: DataFrame, key: str, estimate: str) -> DataFrame:
-    """Replace ``estimate`` by the exact distinct count where it is below ``EXACT_BELOW``.
-
-    ``pairs`` holds (key, value) rows. Only keys with a small estimate are
-    recounted: they are picked by a semi-join against the estimates (one row
-    per key), and their distinct values are counted with a partial
-    aggregation, so the extra shuffle carries at most ``EXACT_BELOW`` values
-    per recounted key.
-    """
-    small = estimates.where(F.col(estimate) < EXACT_BELOW).select(key)
-    exact = (
-        pairs.where(F.col("value").isNotNull())
-        .join(F.broadcast(small), key, "left_semi")
-        .select(key, "value")
-        .distinct()
-        .groupBy(key)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return (
-        estimates.join(exact, key, "left")
-        .withColumn(estimate, F.coalesce(F.col("_exact"), F.col(estimate)))
-        .drop("_exact")
-    )
+    return F.theta_sketch_estimate(F.theta_sketch_agg(marked, SKETCH_LG_K))
 
 
 def approx_distinct_customers_by_country(t: Tables) -> DataFrame:
     """Estimated distinct customer source ids per country (countries with at least one)."""
-    located = t.dim_customer.join(
+    located = t.dim_customer.where(F.col("source_customer_id").isNotNull()).join(
         t.dim_location.select("location_id", "country"), "location_id", "left"
-    ).select("country", F.col("source_customer_id").alias("value"))
-    estimates = (
-        located.groupBy("country")
-        .agg(
-            distinct_estimate("value").alias("customers_approx"),
-            F.count("value").alias("_ids"),
-        )
-        .where(F.col("_ids") > 0)
-        .select("country", "customers_approx")
-    )
-    # NULL country is a group of its own: compare it through a non-NULL marker.
-    marked = F.struct(F.col("country").alias("c"))
-    estimates = estimates.withColumn("_country", marked)
-    located = located.withColumn("_country", marked)
-    return _exact_when_small(estimates, located.drop("country"), "_country", "customers_approx").select(
-        "country", "customers_approx"
     )
+    return located.groupBy("country").agg(distinct_estimate("source_customer_id").alias("customers_approx"))
 
 
 def approx_check_quantiles(t: Tables) -> DataFrame:
@@ -106,28 +62,23 @@ def approx_check_quantiles(t: Tables) -> DataFrame:
 def approx_column_profile(t: Tables) -> DataFrame:
     """Per raw column: exact NULL count, estimated distinct values and rows.
 
-    Records are unpivoted into (column, value) pairs; each task keeps one
-    sketch per column, so memory does not grow with the data. Columns with
-    few distinct values are then recounted exactly.
+    One pass fills a sketch for each column; the single row that results is
+    then turned into a row for each column.
     """
-    pairs = t.raw_data.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                    for c in RAW_COLUMNS
-                ]
-            )
-        )
-    )
-    estimates = pairs.groupBy("column_name").agg(
-        (F.count(F.lit(1)) - F.count("value")).alias("null_count"),
-        distinct_estimate("value").alias("distinct_approx"),
-        F.count(F.lit(1)).alias("row_count"),
-    )
-    return _exact_when_small(estimates, pairs, "column_name", "distinct_approx").select(
-        "column_name", "null_count", "distinct_approx", "row_count"
+    counted = t.raw_data.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *(F.struct(F.count(c).alias("n"), distinct_estimate(c).alias("d")).alias(c) for c in RAW_COLUMNS),
     )
+    columns = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            (F.col("_rows") - F.col(c)["n"]).alias("null_count"),
+            F.coalesce(F.col(c)["d"], F.lit(0)).alias("distinct_approx"),
+            F.col("_rows").alias("row_count"),
+        )
+        for c in RAW_COLUMNS
+    ]
+    return counted.select(F.inline(F.array(*columns))).where("row_count > 0")
 
 
 def _job(fn):

@@ -30,7 +30,7 @@ from salesmart.plans.warehouse import (
     seller_versions,
 )
 from salesmart.schemas import FOREIGN_KEYS, NATURAL_KEYS, PRIMARY_KEYS, RAW_COLUMNS
-from salesmart.session import shared_dir
+from salesmart.session import output_dir
 from salesmart.sources.tables import Tables, read_table, write_table
 
 
@@ -343,7 +343,7 @@ price_consistency_check_job = _job(price_consistency_check)
 
 def dedupe_fact_loads_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the de-duplicated fact as a new table in the shared folder and return it."""
-    target = shared_dir(spark, "clean")
+    target = output_dir(spark, "clean", folder)
     write_table(dedupe_fact_loads(Tables(spark, folder)), target, "fact_sales_dedup")
     return read_table(spark, target, "fact_sales_dedup")
 
@@ -351,7 +351,6 @@ def dedupe_fact_loads_job(spark: SparkSession, folder: str) -> DataFrame:
 # Reference queries (DuckDB).
 
 from salesmart.plans.typed import date_sql, dec_sql, int_sql, key_sql
-from salesmart.plans.warehouse import DIM_LOCATION_SQL, DIM_SUPPLIER_SQL
 
 CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, CAST(count(*) AS BIGINT) AS row_count "
@@ -412,42 +411,6 @@ SELECT file_num, id, CAST(count(*) AS BIGINT) AS copies FROM raw_data
 GROUP BY {', '.join(RAW_COLUMNS)} HAVING count(*) >= 2
 """
 
-SOURCE_ID_CONFLICTS_SQL = f"""
-WITH loc AS ({DIM_LOCATION_SQL}),
-lk AS (SELECT coalesce(country, '') AS c, coalesce(postal_code, '') AS p, min(location_id) AS location_id
-       FROM loc WHERE city IS NULL AND state IS NULL AND address IS NULL GROUP BY 1, 2),
-sup AS ({DIM_SUPPLIER_SQL}),
-cust AS (
-  SELECT DISTINCT {key_sql('r.file_num', int_sql('r.sale_customer_id'))} AS k, r.customer_first_name,
-    r.customer_last_name, {int_sql('r.customer_age')} AS age, r.customer_email, lk.location_id
-  FROM raw_data r LEFT JOIN lk ON lk.c = coalesce(r.customer_country, '') AND lk.p = coalesce(r.customer_postal_code, '')
-  WHERE r.sale_customer_id IS NOT NULL AND r.sale_customer_id <> ''),
-sel AS (
-  SELECT DISTINCT {key_sql('r.file_num', int_sql('r.sale_seller_id'))} AS k, r.seller_first_name,
-    r.seller_last_name, r.seller_email, lk.location_id
-  FROM raw_data r LEFT JOIN lk ON lk.c = coalesce(r.seller_country, '') AND lk.p = coalesce(r.seller_postal_code, '')
-  WHERE r.sale_seller_id IS NOT NULL AND r.sale_seller_id <> ''),
-prod AS (
-  SELECT DISTINCT {key_sql('r.file_num', int_sql('r.sale_product_id'))} AS k, r.product_name, r.product_category,
-    {dec_sql('r.product_price')}, {dec_sql('r.product_weight')}, r.product_color, r.product_size,
-    r.product_brand, r.product_material, r.product_description, {dec_sql('r.product_rating')},
-    {int_sql('r.product_reviews')}, {date_sql('r.product_release_date')},
-    {date_sql('r.product_expiry_date')}, sup.supplier_id
-  FROM raw_data r LEFT JOIN sup ON sup.supplier_name = r.supplier_name
-  WHERE r.sale_product_id IS NOT NULL AND r.sale_product_id <> '')
-SELECT 'customer' AS role, k AS source_key, CAST(count(*) AS BIGINT) AS versions FROM cust WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 2
-UNION ALL
-SELECT 'seller', k, CAST(count(*) AS BIGINT) FROM sel WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 2
-UNION ALL
-SELECT 'product', k, CAST(count(*) AS BIGINT) FROM prod WHERE k IS NOT NULL GROUP BY k HAVING count(*) >= 2
-"""
-
-LOCATION_BLANK_AMBIGUITY_SQL = f"""
-SELECT coalesce(country, '') AS country, coalesce(city, '') AS city, coalesce(state, '') AS state,
-  coalesce(postal_code, '') AS postal_code, coalesce(address, '') AS address,
-  CAST(count(*) AS BIGINT) AS tuple_count
-FROM ({DIM_LOCATION_SQL}) GROUP BY 1, 2, 3, 4, 5 HAVING count(*) >= 2
-"""
 
 STORE_NAME_VARIANTS_SQL = r"""
 WITH s AS (SELECT store_name, count(*) AS n,

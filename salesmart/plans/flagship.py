@@ -1,46 +1,37 @@
-"""End-to-end slice: the five top-revenue stores, computed from raw sale records.
+"""End to end: the stores with the highest revenue, from raw sale records.
 
-Runs typing, address merging, the blank-tolerant location lookup, the
-lowest-phone choice per store name, surrogate keys, the fact build, the store
-mart and the top-k report in one lazy plan, without writing anything.
+Only the location and store dimensions are built, and a fact with nothing but
+its store. Each raw record is one sale there, however many versions of its
+customer, seller or product exist, so revenue adds up to the raw totals.
 """
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.functions.rules import decimal_rule, integer_rule
+from salesmart.operators.lookups import dimension_key, spread_key
 from salesmart.plans.reports import top_stores
-from salesmart.plans.warehouse import build_warehouse
+from salesmart.plans.warehouse import build_dim_location, build_dim_store
 from salesmart.sources.tables import Tables
 
 
-class _Built:
-    """Warehouse tables built in memory, exposed like stored tables."""
-
-    def __init__(self, tables: dict[str, DataFrame]):
-        self.__dict__.update(tables)
+def store_fact(raw: DataFrame, store: DataFrame) -> DataFrame:
+    """Store, quantity and total of every raw record."""
+    sales = raw.select(
+        spread_key("store_name", "file_num", "id").alias("_jk"),
+        integer_rule("sale_quantity").alias("quantity"),
+        decimal_rule("sale_total_price").alias("total_price"),
+    )
+    return sales.join(store.select(dimension_key("store_name").alias("_jk"), "store_id"), "_jk", "left").drop("_jk")
 
 
 def top_stores_from_raw(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Top ``k`` stores by revenue over the warehouse modelled from ``folder``'s raw table."""
-    return top_stores(_Built(build_warehouse(Tables(spark, folder).raw_data)), k)
-
-
-def _reference_sql() -> str:
-    from salesmart.plans.warehouse import DIM_LOCATION_SQL, DIM_STORE_SQL, FACT_SALES_SQL
-
-    return f"""
-WITH loc AS ({DIM_LOCATION_SQL}), sto AS ({DIM_STORE_SQL}), f AS ({FACT_SALES_SQL}),
-g AS (
-  SELECT s.store_name, l.city, l.country, CAST(sum(f.total_price) AS DECIMAL(28,2)) AS total_revenue
-  FROM f JOIN sto s ON s.store_id = f.store_id LEFT JOIN loc l ON l.location_id = s.location_id
-  GROUP BY ALL
-)
-SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, store_name NULLS FIRST,
-    city NULLS FIRST, country NULLS FIRST) AS INTEGER) AS rank, *
-FROM g ORDER BY rank LIMIT 5
-"""
-
-
-# Reference query (DuckDB): the top five stores modelled from the raw table.
-TOP_STORES_FROM_RAW_SQL = _reference_sql()
+    """Top ``k`` stores by revenue, modelled from ``folder``'s raw table."""
+    raw = Tables(spark, folder).raw_data
+    location = build_dim_location(raw)
+    store = build_dim_store(raw, location)
+    built = SimpleNamespace(fact_sales=store_fact(raw, store), dim_store=store, dim_location=location)
+    return top_stores(built, k)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import MART_NAMES, MONEY_SUM
-from salesmart.session import shared_dir
+from salesmart.session import output_dir
 from salesmart.sources.tables import Tables, read_table, write_table
 
 
@@ -261,42 +261,42 @@ def mart_reconciliation(t: Tables) -> DataFrame:
 # its mart as its own table in the session's shared folder, replacing any
 # earlier copy, and returns the published table.
 
-def publish_mart(spark: SparkSession, name: str, mart: DataFrame) -> DataFrame:
-    """Write ``mart`` as the table ``name`` under the shared marts folder and return it."""
-    target = shared_dir(spark, "marts")
+def publish_mart(spark: SparkSession, folder: str, name: str, mart: DataFrame) -> DataFrame:
+    """Write ``mart`` of the warehouse in ``folder`` as the table ``name`` and return it."""
+    target = output_dir(spark, "marts", folder)
     write_table(mart, target, name)
     return read_table(spark, target, name)
 
 
 def report_product_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return publish_mart(spark, "report_product", report_product(t.fact_sales, t.dim_product))
+    return publish_mart(spark, folder, "report_product", report_product(t.fact_sales, t.dim_product))
 
 
 def report_customer_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     mart = report_customer(t.fact_sales, t.dim_customer, t.dim_location)
-    return publish_mart(spark, "report_customer", mart)
+    return publish_mart(spark, folder, "report_customer", mart)
 
 
 def report_time_job(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_mart(spark, "report_time", report_time(Tables(spark, folder).fact_sales))
+    return publish_mart(spark, folder, "report_time", report_time(Tables(spark, folder).fact_sales))
 
 
 def report_store_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return publish_mart(spark, "report_store", report_store(t.fact_sales, t.dim_store, t.dim_location))
+    return publish_mart(spark, folder, "report_store", report_store(t.fact_sales, t.dim_store, t.dim_location))
 
 
 def report_supplier_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     mart = report_supplier(t.fact_sales, t.dim_product, t.dim_supplier, t.dim_location)
-    return publish_mart(spark, "report_supplier", mart)
+    return publish_mart(spark, folder, "report_supplier", mart)
 
 
 def report_quality_job(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return publish_mart(spark, "report_quality", report_quality(t.fact_sales, t.dim_product))
+    return publish_mart(spark, folder, "report_quality", report_quality(t.fact_sales, t.dim_product))
 
 
 def mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +305,7 @@ def mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the marts of the warehouse in ``folder`` to the session's shared folder."""
-    return build_marts(spark, folder, shared_dir(spark, "marts"))
+    return build_marts(spark, folder, output_dir(spark, "marts", folder))
 
 
 # Reference queries (DuckDB) over the warehouse tables.

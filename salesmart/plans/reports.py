@@ -260,7 +260,7 @@ def supplier_avg_price(t: Tables) -> DataFrame:
         .agg(
             F.sum(F.when(priced, F.col("price") * F.col("_sales"))).alias("_price_sum"),
             F.sum(F.when(priced, F.col("_sales"))).alias("_price_n"),
-            F.countDistinct("product_id").alias("products_sold"),
+            F.countDistinct(F.when(priced, F.col("product_id"))).alias("products_sold"),
         )
         .select(
             "supplier_name", "supplier_country",
@@ -505,7 +505,7 @@ FROM g ORDER BY rank LIMIT 5
 SUPPLIER_AVG_PRICE_SQL = f"""
 SELECT supplier_name, supplier_country,
   CAST(sum(price) AS DOUBLE) / nullif(count(price), 0) AS avg_product_price,
-  CAST(count(DISTINCT product_id) AS BIGINT) AS products_sold
+  CAST(count(DISTINCT CASE WHEN price IS NOT NULL THEN product_id END) AS BIGINT) AS products_sold
 FROM ({_SUPPLIER_SALES}) GROUP BY ALL
 """
 

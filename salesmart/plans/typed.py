@@ -12,7 +12,8 @@ from salesmart.functions.rules import (
     is_present,
     source_key,
 )
-from salesmart.sources.tables import Tables, write_table
+from salesmart.session import output_dir
+from salesmart.sources.tables import Tables, read_table, write_table
 
 # Raw columns that carry numbers or dates, with the rule that types each.
 INTEGER_COLUMNS = [
@@ -77,7 +78,10 @@ def typed_raw_rows_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_raw_rows_job(spark: SparkSession, folder: str) -> DataFrame:
-    return quarantine_raw_rows(Tables(spark, folder).raw_data)
+    """Write the typed table and the quarantined values of ``folder``, and return the latter."""
+    target = output_dir(spark, "typed", folder)
+    write_typed_with_quarantine(Tables(spark, folder).raw_data, target)
+    return read_table(spark, target, "quarantine_raw_rows")
 
 
 def write_typed_with_quarantine(raw: DataFrame, target: str) -> tuple[str, str]:

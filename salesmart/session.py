@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def output_dir(spark: SparkSession, name: str, source: str) -> str:
+    """Where a job publishes the tables that it makes from the folder ``source``.
+
+    Each source has a folder of its own, so a rerun replaces its tables and
+    leaves those of other sources alone.
+    """
+    return shared_dir(spark, name, hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16])
+
+
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared checkpoint folder."""
     return "/".join([checkpoint_dir(spark), "salesmart", *parts])
