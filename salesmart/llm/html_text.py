@@ -33,10 +33,15 @@ FIRST_WEIGHTS = (3.0, -5.0, 1.0, -5.0, -3.0, 2.0, 1.0, 1.0, -1.5)
 
 
 def learn(pages: DataFrame, html_col: str = "html", sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
-    """Weights of the block classifier, from up to ``sample_rows`` pages drawn by a hash."""
+    """Weights of the block classifier, from up to ``sample_rows`` different pages drawn by a hash."""
     page = F.col(html_col).cast("string")
     some = pages.select(page.alias("html")).where(F.length("html") <= SAMPLE_CHARS)
-    rows = some.orderBy(F.xxhash64("html"), "html").limit(sample_rows).collect()
+    # Hashes alone are sorted, and only the chosen pages are sent to the driver.
+    hashed = some.withColumn("hash", F.xxhash64("html"))
+    chosen = hashed.select("hash").distinct().orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
+    if chosen is None:
+        return fit(np.empty((0, len(FEATURES))))
+    rows = sorted(hashed.where(F.col("hash") <= chosen).dropDuplicates(["hash"]).collect(), key=lambda r: r.hash)
     features = []
     for row in rows:
         own = [block.features for block in blocks_of(row.html)]
