@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from salesmart.schemas import MONEY
 
-_INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_INT_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?\z"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+_DATE_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 
 # Multiplier that makes a shard-local id global: shard * stride + local id.
 DEFAULT_STRIDE = 10000

@@ -20,9 +20,12 @@ table do not recompute it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.session import shared_dir
@@ -32,6 +35,24 @@ from salesmart.session import shared_dir
 _POSITION_BITS = 33
 _POSITION_MASK = (1 << _POSITION_BITS) - 1
 
+_folder: ContextVar[str | None] = ContextVar("folder", default=None)
+
+
+@contextmanager
+def short_lived_keys(spark: SparkSession) -> Iterator[None]:
+    """Remove the staging tables of all keys numbered inside the block at its end.
+
+    Tables with such keys have to be written to their targets before that.
+    """
+    folder = shared_dir(spark, "keys", f"run-{uuid.uuid4().hex}")
+    before = _folder.set(folder)
+    try:
+        yield
+    finally:
+        _folder.reset(before)
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def dense_keys(
     df: DataFrame,
@@ -49,7 +70,7 @@ def dense_keys(
     spark = df.sparkSession
     order = list(order or df.columns)
     sort_cols = [F.col(c).asc_nulls_first() for c in order]
-    staging = shared_dir(spark, "keys", f"{key}-{uuid.uuid4().hex}")
+    staging = f"{_folder.get() or shared_dir(spark, 'keys')}/{key}-{uuid.uuid4().hex}"
     # Without an explicit count, adaptive execution may merge neighbouring
     # ranges of a small table; merged ranges stay in order, so the numbering
     # is unchanged and a small dimension is not written as many tiny files.

@@ -65,8 +65,8 @@ def spread_key(key, *spread_by) -> Column:
     A NULL key never matches in an equi-join, but hash partitioning sends
     every such row to the same task. The struct (key, bucket) has bucket 0
     for real keys, and for NULL keys a hash bucket of ``spread_by``, so the
-    unmatched rows spread over the cluster while matches are unchanged (a
-    struct holding a NULL field never equals anything).
+    unmatched rows spread over the cluster; they match nothing, because the
+    dimension side has bucket 0 only.
     """
     k = F.col(key) if isinstance(key, str) else key
     bucket = F.when(
@@ -81,15 +81,21 @@ def dimension_key(key) -> Column:
     return F.struct(k.alias("k"), F.lit(0).cast("long").alias("b"))
 
 
+def attach_dimension(df: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Left-join ``dim`` on ``key``; rows with a NULL key are spread over all tasks."""
+    keyed = dim.withColumn("_jk", dimension_key(key)).drop(key)
+    return df.withColumn("_jk", spread_key(key, *df.columns)).join(keyed, "_jk", "left").drop("_jk")
+
+
 def first_per_key(df: DataFrame, key: str, order: list[str], keep: list[str]) -> DataFrame:
     """One row per ``key``: the row lowest in ``order`` (NULL first, text by code point).
 
-    ``min`` over a struct compares field by field with NULL lowest, so the
-    choice is made by a partial aggregation: each task reduces its rows per
-    key before the shuffle, which keeps a very frequent key cheap.
+    Repeated rows are dropped first, by hashing; only the distinct ones are
+    sorted to take the minimum, so a very frequent key stays cheap. ``min``
+    over a struct compares field by field with NULL lowest.
     ``order`` must include every column of ``keep`` so that the chosen row is
     fully determined.
     """
     fields = list(dict.fromkeys(list(order) + list(keep)))
-    chosen = df.groupBy(key).agg(F.min(F.struct(*fields)).alias("_first"))
+    chosen = df.select(key, *fields).distinct().groupBy(key).agg(F.min(F.struct(*fields)).alias("_first"))
     return chosen.select(key, *[F.col(f"_first.{c}").alias(c) for c in fields])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.rules import month_start
+from salesmart.operators.lookups import attach_dimension
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.plans.marts import mean, money, sales_per_key
 from salesmart.schemas import MONEY
@@ -119,7 +120,7 @@ def top_customers_per_country(t: Tables, k: int = 3) -> DataFrame:
         sales_per_key(t.fact_sales, "customer_id")
         .where(F.col("_revenue").isNotNull())
         .join(t.dim_customer.select("customer_id", "first_name", "last_name", "location_id"), "customer_id")
-        .join(t.dim_location.select("location_id", "country"), "location_id", "left")
+        .transform(attach_dimension, t.dim_location.select("location_id", "country"), "location_id")
         .select("country", "customer_id", "first_name", "last_name", money("_revenue").alias("total_spent"))
     )
     ranked = top_k_per_group(
@@ -193,7 +194,7 @@ def seller_revenue(t: Tables) -> DataFrame:
     return (
         sales_per_key(t.fact_sales, "seller_id")
         .join(t.dim_seller.select("seller_id", "first_name", "last_name", "location_id"), "seller_id")
-        .join(t.dim_location.select("location_id", "country"), "location_id", "left")
+        .transform(attach_dimension, t.dim_location.select("location_id", "country"), "location_id")
         .select(
             "seller_id", "first_name", "last_name", "country",
             F.col("_sales").alias("sales"),
@@ -367,7 +368,7 @@ def supplier_country_mix(t: Tables) -> DataFrame:
     Sales are summed up per store and product before any join, and a store's
     total is added up from its countries.
     """
-    countries = t.dim_supplier.join(t.dim_location.select("location_id", "country"), "location_id", "left")
+    countries = attach_dimension(t.dim_supplier, t.dim_location.select("location_id", "country"), "location_id")
     products = t.dim_product.join(countries, "supplier_id", "left").select(
         "product_id", F.col("country").alias("supplier_country")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.schemas import RAW_COLUMNS
+from salesmart.operators.lookups import attach_dimension
 from salesmart.sources.tables import Tables
 
 # log2 of the values that a sketch keeps: counts up to 2^14 are exact, and
@@ -35,8 +36,10 @@ def distinct_estimate(value) -> Column:
 
 def approx_distinct_customers_by_country(t: Tables) -> DataFrame:
     """Estimated distinct customer source ids per country (countries with at least one)."""
-    located = t.dim_customer.where(F.col("source_customer_id").isNotNull()).join(
-        t.dim_location.select("location_id", "country"), "location_id", "left"
+    located = attach_dimension(
+        t.dim_customer.where(F.col("source_customer_id").isNotNull()),
+        t.dim_location.select("location_id", "country"),
+        "location_id",
     )
     return located.groupBy("country").agg(distinct_estimate("source_customer_id").alias("customers_approx"))
 

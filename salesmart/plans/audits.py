@@ -19,14 +19,14 @@ from salesmart.operators.checks import (
     primary_key_violations,
     unique_violations,
 )
+from salesmart.operators.lookups import attach_dimension
 from salesmart.operators.ranking import top_k_per_group
 from salesmart.plans.warehouse import (
     ADDRESS_PARTS,
     FACT_COLUMNS,
-    build_dim_location,
     customer_versions,
+    distinct_addresses,
     product_versions,
-    build_dim_supplier,
     seller_versions,
 )
 from salesmart.schemas import FOREIGN_KEYS, NATURAL_KEYS, PRIMARY_KEYS, RAW_COLUMNS
@@ -97,11 +97,13 @@ def audit_warehouse(t: Tables) -> DataFrame:
 def duplicate_fact_loads(t: Tables) -> DataFrame:
     """Sales loaded more than once: fact rows equal in everything but sale_id.
 
-    Groups are counted first; ids are gathered only for groups of two or more.
+    Sales are counted by a hash first; ids are gathered only where it repeats.
     """
-    rest = [c for c in FACT_COLUMNS]
+    hashed = t.fact_sales.withColumn("_hash", F.xxhash64(*FACT_COLUMNS))
+    repeated = hashed.groupBy("_hash").count().where(F.col("count") >= 2)
     return (
-        t.fact_sales.groupBy(*rest)
+        hashed.join(repeated, "_hash", "left_semi")
+        .groupBy(*FACT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"), F.collect_list("sale_id").alias("_ids"))
         .where(F.col("copies") >= 2)
         .select("source_id", "sale_date", "copies", F.array_sort("_ids").alias("sale_ids"))
@@ -119,10 +121,15 @@ def dedupe_fact_loads(t: Tables) -> DataFrame:
     return kept.select(*fact.columns)
 
 
+def _digest(columns: list[str]):
+    """SHA-256 of a record, so that its texts needn't be shuffled to compare it; NULL differs from ''."""
+    return F.sha2(F.to_json(F.struct(*columns)), 256).alias("_digest")
+
+
 def duplicate_raw_rows(t: Tables) -> DataFrame:
     """Raw records repeated exactly (all 51 columns, NULLs equal)."""
     return (
-        t.raw_data.groupBy(*RAW_COLUMNS)
+        t.raw_data.groupBy("file_num", "id", _digest(RAW_COLUMNS))
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select("file_num", "id", "copies")
@@ -132,12 +139,10 @@ def duplicate_raw_rows(t: Tables) -> DataFrame:
 def source_id_conflicts(t: Tables) -> DataFrame:
     """Shard-local ids seen with more than one set of attributes, per role."""
     raw = t.raw_data
-    location = build_dim_location(raw)
-    supplier = build_dim_supplier(raw, location)
     roles = [
-        ("customer", customer_versions(raw, location), "source_customer_id"),
-        ("seller", seller_versions(raw, location), "source_seller_id"),
-        ("product", product_versions(raw, supplier), "source_product_id"),
+        ("customer", customer_versions(raw), "source_customer_id"),
+        ("seller", seller_versions(raw), "source_seller_id"),
+        ("product", product_versions(raw), "source_product_id"),
     ]
     return _union(
         [
@@ -153,10 +158,9 @@ def source_id_conflicts(t: Tables) -> DataFrame:
 
 def location_blank_ambiguity(t: Tables) -> DataFrame:
     """Addresses that differ only by spelling a missing part as NULL or as ''."""
-    location = build_dim_location(t.raw_data).drop("location_id")
     mapped = [F.coalesce(F.col(p), F.lit("")).alias(p) for p in ADDRESS_PARTS]
     return (
-        location.select(*mapped)
+        distinct_addresses(t.raw_data).select(*mapped)
         .groupBy(*ADDRESS_PARTS)
         .agg(F.count(F.lit(1)).alias("tuple_count"))
         .where(F.col("tuple_count") >= 2)
@@ -184,9 +188,7 @@ def store_name_variants(t: Tables) -> DataFrame:
 
 def customer_namesakes(t: Tables) -> DataFrame:
     """Names in one country held by several customer source ids; the customer mart merges them."""
-    located = t.dim_customer.join(
-        t.dim_location.select("location_id", "country"), "location_id", "left"
-    )
+    located = attach_dimension(t.dim_customer, t.dim_location.select("location_id", "country"), "location_id")
     return (
         located.groupBy("first_name", "last_name", "country")
         .agg(F.countDistinct("source_customer_id").alias("source_ids"))
@@ -225,13 +227,15 @@ def raw_profile(t: Tables) -> DataFrame:
 
 def shard_row_counts(t: Tables) -> DataFrame:
     """Per shard: rows, distinct record ids, exact repeats and blank customer ids."""
-    whole = t.raw_data.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     blank = F.col("sale_customer_id").isNull() | (F.col("sale_customer_id") == "")
+    whole = t.raw_data.groupBy("file_num", "id", blank.alias("_blank"), _digest(RAW_COLUMNS)).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     return whole.groupBy("file_num").agg(
         F.sum("_n").cast("long").alias("rows"),
         F.countDistinct("id").alias("distinct_ids"),
         (F.sum("_n") - F.count(F.lit(1))).cast("long").alias("repeats"),
-        F.coalesce(F.sum(F.when(blank, F.col("_n"))), F.lit(0)).cast("long").alias("blank_customer"),
+        F.coalesce(F.sum(F.when(F.col("_blank"), F.col("_n"))), F.lit(0)).cast("long").alias("blank_customer"),
     )
 
 

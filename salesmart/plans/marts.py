@@ -14,12 +14,15 @@ Sales whose key does not resolve are left out by the inner joins, except in
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.lookups import attach_dimension
 from salesmart.schemas import MART_NAMES, MONEY_SUM
 from salesmart.session import output_dir
-from salesmart.sources.tables import Tables, read_table, write_table
+from salesmart.sources.tables import Tables, parquet_store
 
 
 def money(c) -> Column:
@@ -62,14 +65,14 @@ def customer_sales(fact: DataFrame, customer: DataFrame, location: DataFrame) ->
     return (
         sales_per_key(fact, "customer_id")
         .join(customer, "customer_id")
-        .join(countries, "location_id", "left")
+        .transform(attach_dimension, countries, "location_id")
     )
 
 
 def store_sales(fact: DataFrame, store: DataFrame, location: DataFrame) -> DataFrame:
     """Per-store sales with the store's city and country."""
     places = location.select("location_id", "city", "country")
-    return sales_per_key(fact, "store_id").join(store, "store_id").join(places, "location_id", "left")
+    return sales_per_key(fact, "store_id").join(store, "store_id").transform(attach_dimension, places, "location_id")
 
 
 def supplier_sales(
@@ -77,8 +80,8 @@ def supplier_sales(
 ) -> DataFrame:
     """Per-product sales of products whose supplier resolves, with supplier name and country."""
     countries = location.select("location_id", F.col("country").alias("supplier_country"))
-    suppliers = supplier.select("supplier_id", "supplier_name", "location_id").join(
-        countries, "location_id", "left"
+    suppliers = attach_dimension(
+        supplier.select("supplier_id", "supplier_name", "location_id"), countries, "location_id"
     )
     return (
         sales_per_key(fact, "product_id")
@@ -192,16 +195,18 @@ def all_marts(t: Tables) -> dict[str, DataFrame]:
     }
 
 
-def build_marts(spark: SparkSession, warehouse: str, target: str) -> DataFrame:
-    """Write the six marts of the warehouse in ``warehouse`` to ``target``; return row counts.
+def build_marts(t: Tables, save: Callable[[str, DataFrame], DataFrame]) -> DataFrame:
+    """Store the six marts of a warehouse; return their row counts.
 
-    Each mart replaces any earlier copy, so a rerun never appends.
+    ``t`` has the warehouse tables as attributes, wherever they come from.
+    ``save`` stores a mart under a name and returns it as stored, such as
+    :func:`salesmart.sources.tables.parquet_store` or a function that writes to
+    a database.
     """
-    marts = all_marts(Tables(spark, warehouse))
+    marts = all_marts(t)
     counts = None
     for name in MART_NAMES:
-        write_table(marts[name], target, name)
-        count = read_table(spark, target, name).agg(F.count(F.lit(1)).alias("row_count"))
+        count = save(name, marts[name]).agg(F.count(F.lit(1)).alias("row_count"))
         count = count.select(F.lit(name).alias("mart_name"), "row_count")
         counts = count if counts is None else counts.unionByName(count)
     return counts
@@ -263,9 +268,7 @@ def mart_reconciliation(t: Tables) -> DataFrame:
 
 def publish_mart(spark: SparkSession, folder: str, name: str, mart: DataFrame) -> DataFrame:
     """Write ``mart`` of the warehouse in ``folder`` as the table ``name`` and return it."""
-    target = output_dir(spark, "marts", folder)
-    write_table(mart, target, name)
-    return read_table(spark, target, name)
+    return parquet_store(spark, output_dir(spark, "marts", folder))(name, mart)
 
 
 def report_product_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +308,7 @@ def mart_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_marts_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the marts of the warehouse in ``folder`` to the session's shared folder."""
-    return build_marts(spark, folder, output_dir(spark, "marts", folder))
+    return build_marts(Tables(spark, folder), parquet_store(spark, output_dir(spark, "marts", folder)))
 
 
 # Reference queries (DuckDB) over the warehouse tables.

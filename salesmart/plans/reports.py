@@ -9,9 +9,10 @@ take their total from a one-row aggregate joined by broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.operators.lookups import attach_dimension
 from salesmart.operators.ranking import top_k
 from salesmart.plans.marts import (
     mean,
@@ -35,10 +36,10 @@ def _asc(*cols):
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def _share(value: str, total: str = None):
-    """value / total over all rows of a bounded aggregate, as double; NULL when 0 or NULL."""
-    whole = F.sum(value).over(Window.partitionBy()) if total is None else F.col(total)
-    return F.when(whole != 0, F.col(value).cast("double") / whole.cast("double"))
+def _with_share(df: DataFrame, value: str) -> DataFrame:
+    """Add ``share``, value / total over all rows, as double; NULL when the total is 0 or NULL."""
+    whole = df.select(F.sum(value)).scalar()
+    return df.withColumn("share", F.when(whole != 0, F.col(value).cast("double") / whole.cast("double")))
 
 
 def top_products(t: Tables, k: int = 10) -> DataFrame:
@@ -94,21 +95,13 @@ def top_customers(t: Tables, k: int = 10) -> DataFrame:
 def customers_by_country(t: Tables) -> DataFrame:
     """Count and share of distinct customer source ids per country.
 
-    The per-country counts and the overall count come from one grouping-sets
-    aggregation; an id listed under two countries counts in both.
+    An id listed under two countries counts in both, but once in the total.
     """
-    located = t.dim_customer.join(
-        t.dim_location.select("location_id", "country"), "location_id", "left"
+    located = attach_dimension(t.dim_customer, t.dim_location.select("location_id", "country"), "location_id")
+    total = t.dim_customer.select(F.countDistinct("source_customer_id")).scalar()
+    return located.groupBy("country").agg(F.countDistinct("source_customer_id").alias("customers")).withColumn(
+        "share", F.when(total != 0, F.col("customers").cast("double") / total.cast("double"))
     )
-    counts = located.rollup("country").agg(
-        F.countDistinct("source_customer_id").alias("customers"),
-        F.grouping_id().alias("_gid"),
-    )
-    total = F.max(F.when(F.col("_gid") == 1, F.col("customers"))).over(Window.partitionBy())
-    return counts.select(
-        "country", "customers", "_gid",
-        F.when(total != 0, F.col("customers").cast("double") / total.cast("double")).alias("share"),
-    ).where(F.col("_gid") == 0).drop("_gid")
 
 
 def customer_avg_check(t: Tables) -> DataFrame:
@@ -277,7 +270,7 @@ def sales_by_supplier_country(t: Tables) -> DataFrame:
         .groupBy("supplier_country")
         .agg(money(F.sum("_revenue")).alias("total_revenue"))
     )
-    return per_country.select("supplier_country", "total_revenue", _share("total_revenue").alias("share"))
+    return _with_share(per_country.select("supplier_country", "total_revenue"), "total_revenue")
 
 
 def rating_extremes(t: Tables) -> DataFrame:

@@ -7,6 +7,8 @@ scan of each query.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -49,6 +51,16 @@ def write_table(df: DataFrame, folder: str, name: str, mode: str = "overwrite",
     return path
 
 
+def parquet_store(spark: SparkSession, folder: str) -> Callable[[str, DataFrame], DataFrame]:
+    """A function that replaces a named table in ``folder`` and returns the stored one."""
+
+    def save(name: str, df: DataFrame) -> DataFrame:
+        write_table(df, folder, name)
+        return read_table(spark, folder, name)
+
+    return save
+
+
 def write_jdbc(
     df: DataFrame,
     url: str,

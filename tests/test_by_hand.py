@@ -2,12 +2,21 @@
 
 import datetime as dt
 from decimal import Decimal
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from salesmart.plans import analytics, flagship, marts, reports, typed
-from salesmart.plans.warehouse import build_dim_location, build_dim_store, build_dim_supplier
-from salesmart.sources.tables import write_table
+from salesmart.functions.rules import date_rule, decimal_rule, integer_rule
+from salesmart.plans import analytics, audits, flagship, marts, reports, typed
+from salesmart.plans.warehouse import (
+    FACT_COLUMNS,
+    build_dim_location,
+    build_dim_store,
+    build_dim_supplier,
+    model_warehouse,
+)
+from salesmart.session import shared_dir
+from salesmart.sources.tables import Tables, write_table
 from tests.conftest import data_dir
 from tests.rows import Frames, base_record, raw_frame
 
@@ -117,3 +126,45 @@ def test_reports_of_two_warehouses_stay_apart(spark):
     count = first.count()
     marts.report_store_job(spark, data_dir("sf0.01"))
     assert first.agg(F.count("*")).first()[0] == count
+
+
+def test_repeated_and_conflicting_records(spark):
+    raw = raw_frame(spark, [
+        base_record(id=1), base_record(id=1), base_record(id=1, supplier_name="Sup B"),
+        base_record(id=2, customer_country=None, sale_customer_id=""),
+        base_record(id=2, customer_country="", sale_customer_id=""),
+        base_record(id=3, file_num=1, seller_email=None), base_record(id=4, file_num=1, seller_email=""),
+    ])
+    found = Frames(raw_data=raw)
+    assert rows(audits.duplicate_raw_rows(found)) == [(0, 1, 2)]
+    assert rows(audits.shard_row_counts(found)) == [(0, 5, 2, 1, 2), (1, 2, 2, 0, 0)]
+    assert rows(audits.source_id_conflicts(found)) == [("product", 1, 2), ("seller", 10001, 2)]
+    assert rows(audits.location_blank_ambiguity(found)) == [("", "", "", "1000", "", 2)]
+
+
+def test_sales_loaded_twice(spark):
+    columns = "sale_id long, " + ", ".join(f"{c} int" for c in FACT_COLUMNS)
+    same = (7, 1, None, 1, 1, 1, 1, 1)
+    fact = spark.createDataFrame([(3, *same), (1, *same), (2, 8, *same[1:])], columns)
+    assert rows(audits.duplicate_fact_loads(Frames(fact_sales=fact))) == [(7, 1, 2, [1, 3])]
+
+
+def test_modelling_leaves_no_staging_tables(spark, tmp_path):
+    keys = Path(shared_dir(spark, "keys").removeprefix("file:"))
+    before = set(keys.glob("*"))
+    counts = model_warehouse(spark, raw_frame(spark, [base_record(), base_record(id=2)]), str(tmp_path))
+    assert dict(rows(counts))["fact_sales"] == 2
+    assert set(keys.glob("*")) == before
+
+
+def test_marts_go_wherever_the_caller_stores_them(spark):
+    stored = {}
+    counts = marts.build_marts(Tables(spark, data_dir("sf0.001")), lambda name, mart: stored.setdefault(name, mart))
+    assert {name: mart.count() for name, mart in stored.items()} == dict(rows(counts))
+    assert len(stored) == 6
+
+
+def test_numbers_and_dates_end_with_the_text(spark):
+    texts = spark.createDataFrame([("12\n", "1/2/2021\n"), ("12", "1/2/2021")], "n string, d string")
+    typed_texts = texts.select(integer_rule("n"), decimal_rule("n"), date_rule("d"))
+    assert rows(typed_texts) == [(12, Decimal("12.00"), dt.date(2021, 1, 2)), (None, None, None)]
