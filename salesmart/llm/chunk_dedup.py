@@ -107,19 +107,18 @@ def recipes(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", id_bi
 
 
 def _verified(stored: DataFrame) -> DataFrame:
-    """``id``, ``text_sha256`` and ``recipe``, an array that is equal just for equal texts."""
+    """``id``, ``text_sha256`` and ``recipe``, an array that is equal just for equal texts, of stored, numbered rows."""
     chunks = stored.select(F.explode("chunks").alias("c")).select("c.*")
     clashing = chunks.groupBy("id").agg(F.min("digest").alias("a"), F.max("digest").alias("b")).where("a <> b")
     if clashing.isEmpty():
         return stored.select("id", "text_sha256", F.col("chunks.id").alias("recipe"))
     # Chunks that share an identifier are told apart by their digests.
-    numbered = stored.withColumn("row", F.monotonically_increasing_id())
-    own = numbered.select("row", F.posexplode("chunks").alias("at", "c")).select("row", "at", "c.*")
+    own = stored.select("row", F.posexplode("chunks").alias("at", "c")).select("row", "at", "c.*")
     told = own.join(clashing.select("id", F.lit(True).alias("clashes")), "id", "left").select(
         "row", "at", F.struct("id", F.when(F.col("clashes"), F.col("digest")).alias("digest")).alias("name")
     )
     lists = told.groupBy("row").agg(F.array_sort(F.collect_list(F.struct("at", "name"))).alias("names"))
-    return numbered.join(lists, "row", "left").select(
+    return stored.join(lists, "row", "left").select(
         "id", "text_sha256", F.coalesce(F.col("names.name"), F.array()).alias("recipe")
     )
 
@@ -137,7 +136,8 @@ def exact_duplicates(
     empty table gives an empty result. Texts of any length are compared whole.
     """
     stage = Staged(df.sparkSession, "recipes")
-    texts = _verified(stage.write(recipes(df, id_col, text_col, id_bits)))
+    numbered = recipes(df, id_col, text_col, id_bits).withColumn("row", F.monotonically_increasing_id())
+    texts = _verified(stage.write(numbered))
     groups = texts.groupBy("recipe").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     return texts.join(groups, "recipe").select(
         F.col("id").alias(id_col),

@@ -32,16 +32,18 @@ class Staged:
 
 
 def with_row_key(df: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
-    """Add a column that tells all rows apart, repeated ones too, and orders them by id.
+    """Write ``df`` with a column that tells all rows apart, repeated ones too, and orders them by id.
 
-    ``df`` must be a stored table or another input that gives the same
-    partitions whenever it is read. Returns the name of the column as well.
+    The rows are numbered once and stored with their numbers: how many
+    partitions a table is read in depends on the executors of the moment, so
+    numbers given again in another pass could mean other rows. Returns the
+    stored rows and the name of the column.
     """
     name = "row_key"
     while name in df.columns:
         name += "_"
     key: Column = F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
-    return df.withColumn(name, key), name
+    return Staged(df.sparkSession, "numbered-rows").write(df.withColumn(name, key)), name
 
 
 def only_rows(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:

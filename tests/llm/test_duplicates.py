@@ -118,3 +118,16 @@ def test_only_rows_tells_repeated_rows_apart(spark, tmp_path):
     keep = df.groupBy("doc_id").agg({key: "min"}).toDF("doc_id", "key").select("key")
     dropped = df.select(key).subtract(keep)
     same_rows(only_rows(df, key, dropped), [(1, "a"), (None, "b"), (2, None)])
+
+
+def test_row_keys_stay_when_a_table_is_read_in_other_partitions(spark, tmp_path):
+    spark.range(0, 800, 1, 8).withColumnRenamed("id", "doc_id").write.parquet(f"{tmp_path}/t")
+    setting = "spark.sql.files.minPartitionNum"
+    try:
+        spark.conf.set(setting, 1)
+        df, key = with_row_key(spark.read.parquet(f"{tmp_path}/t"))
+        df.where("doc_id % 2 = 1").select(key).write.parquet(f"{tmp_path}/dropped")
+        spark.conf.set(setting, 8)
+        same_rows(only_rows(df, key, spark.read.parquet(f"{tmp_path}/dropped")), [(i,) for i in range(0, 800, 2)])
+    finally:
+        spark.conf.unset(setting)
