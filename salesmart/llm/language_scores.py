@@ -1,8 +1,11 @@
 """Score documents by how well both sides of each word predict it.
 
-Three passes over all documents: count every word, train, and score. Words
-fall into buckets by hash, and buckets into classes of about equal mass, so
-what is sent to the executors has a fixed size whatever the corpus holds.
+Three passes over all documents: count every word, train, and score. The
+counts are a stored table with a row for each word, which grows with the
+corpus. Words fall into classes by a hashed bucket; the network gives the chance
+of the class, and a word's own count its share of the class. Counts of frequent
+words, of which there can only be so many, are sent to the executors, and those
+of all others are joined to the words of each text.
 
 All documents take part in training. Each task trains the network on its own
 documents from a common start, and the tasks' weights are averaged by their
@@ -23,53 +26,61 @@ from salesmart.llm import window_network as net
 from salesmart.llm.batches import in_groups, texts_of, word_hashes
 from salesmart.llm.staging import Staged
 
-#: Bits of a word's bucket; each bucket has a count of its own.
+#: Bits of a word's bucket, which decides its class.
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
+#: A word is frequent if it makes up at least one in so many words, so there are at most as many frequent words.
+FREQUENT = 1 << 20
 
 
-def _bucketed(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple]:
-    """Batch, first and end row, buckets of all words, and each text's number of words."""
+def _hashed(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple]:
+    """Batch, first and end row, hashes of all words, and each text's number of words."""
     for batch in batches:
         texts = texts_of(batch.column(column))
         for first, end in in_groups(texts):
             hashes, counts = word_hashes(texts[first:end])
-            yield batch, first, end, (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), counts
+            yield batch, first, end, hashes, counts
 
 
-def count_words(texts: DataFrame) -> np.ndarray:
-    """How often the words of each bucket occur in all texts."""
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+
+
+def count_words(texts: DataFrame) -> DataFrame:
+    """``word``, the 64-bit hash of each word, and ``n``, how often it occurs in all texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
-        for *_, found, _ in _bucketed(batches, 0):
-            total += np.bincount(found, minlength=BUCKETS)
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["bucket", "n"])
+        for *_, found, _ in _hashed(batches, 0):
+            words, n = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], names=["word", "n"])
+
+    return texts.mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
 
+def bucket_counts(words: DataFrame) -> np.ndarray:
+    """How often the words of each bucket occur."""
+    bucket = F.shiftrightunsigned("word", 64 - BUCKET_BITS).alias("bucket")
+    found = words.groupBy(bucket).agg(F.sum("n").alias("n")).toArrow()  # a row for each bucket at most
     counts = np.zeros(BUCKETS, np.int64)
-    rows = texts.mapInArrow(run, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
-    found = rows.toArrow()  # a row for each bucket at most
     counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
     return counts
 
 
 def classes_of(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each bucket, and the log of its share of the class.
+    """The class of each bucket, and the log of each class's number of words.
 
     In order of frequency, the most frequent buckets get half of the classes
-    to themselves; the others fill the rest to about equal mass. A bucket that
-    never occurred counts as one occurrence.
+    to themselves; the others fill the rest to about equal mass.
     """
-    counts = np.maximum(counts, 1).astype(np.float64)
+    counts = counts.astype(np.float64)
     order = np.argsort(-counts, kind="stable")
     own = net.CLASSES // 2
     classes = np.empty(len(counts), np.uint8)
     classes[order[:own]] = np.arange(own)
-    mass = np.cumsum(counts[order[own:]])
+    mass = np.cumsum(np.maximum(counts[order[own:]], 1))
     classes[order[own:]] = own + np.minimum(mass / mass[-1] * (net.CLASSES - own), net.CLASSES - own - 1)
     total = np.bincount(classes, counts, net.CLASSES)
-    return classes, np.log(counts / total[classes]).astype(np.float32)
+    return classes, np.log(np.maximum(total, 1))
 
 
 def _packed(weights: dict[str, np.ndarray]) -> np.ndarray:
@@ -90,7 +101,8 @@ def train_network(texts: DataFrame, classes: np.ndarray) -> dict[str, np.ndarray
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, n = net.new_weights(), 0
-        for *_, found, counts in _bucketed(batches, 0):
+        for *_, hashes, counts in _hashed(batches, 0):
+            found = _buckets(hashes)
             text, at = net.padded(found % net.ROWS, counts)
             net.train(weights, text, at, shared.value[found].astype(np.int64))
             n += len(found)
@@ -130,28 +142,49 @@ def language_scores(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     chosen = df.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = chosen.select("text")
-    classes, shares = classes_of(count_words(texts))
+    stage = Staged(df.sparkSession, "language-scores")
+    words = stage.write(count_words(texts))
+    buckets = bucket_counts(words)
+    classes, totals = classes_of(buckets)
     weights = train_network(texts, classes)
-    shared = df.sparkSession.sparkContext.broadcast((weights, classes, shares))
+    is_frequent = F.col("n") >= int(buckets.sum()) / FREQUENT
+    frequent = words.where(is_frequent).toArrow()
+    known = frequent["word"].to_numpy().view(np.uint64)
+    order = np.argsort(known)
+    # The last entry stands for all other words, whose counts are joined below.
+    known = np.append(known[order], np.uint64(0))
+    logs_of_known = np.append(np.log(frequent["n"].to_numpy()[order]), 0)
+    shared = df.sparkSession.sparkContext.broadcast((weights, classes, totals, known, logs_of_known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, classes, shares = shared.value
+        weights, classes, totals, known, logs_of_known = shared.value
         table = net.projected(weights)
-        for batch, first, end, found, counts in _bucketed(batches, 1):
+        for batch, first, end, hashes, counts in _hashed(batches, 1):
+            found = _buckets(hashes)
             text, at = net.padded(found % net.ROWS, counts)
-            logs = np.empty(len(found))
+            place = np.searchsorted(known[:-1], hashes)
+            rare = (known[place] != hashes) | (place == len(known) - 1)
+            logs = np.where(rare, 0, logs_of_known[place])
             for a in range(0, len(found), 8192):
-                some = found[a : a + 8192]
+                own = classes[found[a : a + 8192]]
                 chances, _ = net.class_logs(weights, table, text, at[a : a + 8192])
-                logs[a : a + 8192] = chances[np.arange(len(some)), classes[some]] + shares[some]
-            ends = np.cumsum(counts)
-            sums = np.diff(np.append(0, np.cumsum(logs))[np.append(0, ends)])
+                logs[a : a + 8192] += chances[np.arange(len(own)), own] - totals[own]
+            ends = np.append(0, np.cumsum(counts))
+            sums = np.diff(np.append(0, np.cumsum(logs))[ends])
+            rare_ends = np.append(0, np.cumsum(rare))[ends].astype(np.int32)
+            others = pa.ListArray.from_arrays(pa.array(rare_ends), pa.array(hashes[rare].view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(first, end - first), pa.array(counts), pa.array(sums)],
-                names=["id", "n_words", "log_likelihood"],
+                [batch.column(0).slice(first, end - first), pa.array(counts), pa.array(sums), others],
+                names=["id", "n_words", "known", "others"],
             )
 
     kind = chosen.schema["id"].dataType.simpleString()
-    scored = chosen.mapInArrow(run, f"id {kind}, n_words bigint, log_likelihood double")
+    scored = chosen.mapInArrow(run, f"id {kind}, n_words bigint, known double, others array<bigint>")
+    scored = stage.write(scored.withColumn("row", F.monotonically_increasing_id()))
+    others = scored.select("row", F.explode("others").alias("word")).join(words.where(~is_frequent), "word")
+    sums = others.groupBy("row").agg(F.sum(F.log("n")).alias("rest"))
+    scored = scored.join(sums, "row", "left").withColumn(
+        "log_likelihood", F.col("known") + F.coalesce("rest", F.lit(0.0))
+    )
     mean = F.col("log_likelihood") / F.nullif(F.col("n_words"), F.lit(0))
     return scored.select(F.col("id").alias(id_col), "n_words", "log_likelihood", F.exp(-mean).alias("perplexity"))

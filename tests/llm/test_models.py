@@ -4,11 +4,13 @@ import random
 from itertools import product
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tests.llm.rows import documents
 
 import corpus_pipeline
 from salesmart.llm import gated_network, html_text, language_scores, toxicity
+from salesmart.llm.batches import word_hashes
 from tests.conftest import data_dir
 
 
@@ -103,6 +105,22 @@ def test_language_scores(spark):
     assert language_scores.language_scores(df.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("frequent", [1 << 20, 2])
+def test_words_of_one_bucket_have_their_own_counts(spark, monkeypatch, frequent):
+    # With 2, only the common word is frequent and the rare one's count is joined.
+    monkeypatch.setattr(language_scores, "FREQUENT", frequent)
+    names, seen = [f"x{i}" for i in range(10_000)], {}
+    for name, bucket in zip(names, (word_hashes(names)[0] >> np.uint64(64 - language_scores.BUCKET_BITS)).tolist()):
+        if bucket in seen:
+            break
+        seen[bucket] = name
+    common, rare = seen[bucket], name
+    rows = [(1, common), (2, rare), (3, rare), (4, " ".join([common] * 999)), (5, "some other words")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.log_likelihood for r in language_scores.language_scores(df).collect()}
+    assert found[1] - found[2] == pytest.approx(np.log(1000 / 2), abs=1e-4)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     folder = data_dir("sf0.001")
     docs = documents(spark)
