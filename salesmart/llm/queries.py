@@ -18,6 +18,8 @@ from salesmart.llm import (
     contamination,
     html_text,
     language_scores,
+    merkle,
+    periodic_runs,
     record_files,
     sharding,
     simhash,
@@ -130,6 +132,33 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return language_scores.language_scores(_table(spark, folder, "documents"))
 
 
+def manifest_proofs(documents: DataFrame) -> DataFrame:
+    """Check each document, with the text as it was ``seen_text`` later, against the manifest of all documents."""
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    leaf, claimed = merkle.leaf_hash(*fields, "text"), merkle.leaf_hash(*fields, "seen_text")
+    return merkle.verify_rows(documents, leaf, claimed).select(
+        "doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified"
+    )
+
+
+def repeated_words(documents: DataFrame) -> DataFrame:
+    """The periodic runs of every document, the strongest one, and a digest of what is left without repetitions."""
+    found = periodic_runs.find_runs(documents).withColumn("best", periodic_runs.strongest(F.col("runs")))
+    length, period = F.col("best.length"), F.col("best.period")
+    line = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.concat_ws("", F.transform(line, lambda text: F.concat(text, F.lit("\n"))))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("best.start").alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents by byte-level BPE, decode the ids and digest both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
