@@ -21,6 +21,7 @@ from salesmart.llm import (
     merkle,
     periodic_runs,
     record_files,
+    secret_scan,
     sharding,
     simhash,
     toxicity,
@@ -159,6 +160,26 @@ def repeated_words(documents: DataFrame) -> DataFrame:
     )
 
 
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Where secrets stand in every document: those of fixed patterns, and strings that look random."""
+    documents = _table(spark, folder, "documents")
+    model = secret_scan.learn(secret_scan.labelled_samples(documents))
+    fixed = F.filter("secrets", lambda s: s["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(secrets: Column) -> Column:
+        return F.concat_ws(",", F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    return secret_scan.find_secrets(documents, model).select(
+        "doc_id",
+        *map(count, ["assign", "access", "hex"]),
+        F.sha2(listed(fixed), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode all documents by byte-level BPE, decode the ids and digest both."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
