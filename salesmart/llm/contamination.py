@@ -11,6 +11,7 @@ only runs of benchmark words that are long enough.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import in_groups, texts_of, words_of
+from salesmart.operators.staging import Staged
 
 #: Characters of text that share a suffix array.
 SHARD_CHARS = 1 << 22
@@ -158,21 +160,22 @@ def find_passages(
                 part, size = [], 0
         yield Suffixes(part, window)
 
-    found = []
-    for suffixes in passes():
-        run = _search_documents(context.broadcast(suffixes))
-        keyed = chosen.withColumn("row", F.monotonically_increasing_id())
-        found.append((keyed, run))
-    if len(found) == 1:
-        result = chosen.mapInArrow(found[0][1], schema)
+    parts = passes()
+    first, second = next(parts), next(parts, None)
+    if second is None:
+        result = chosen.mapInArrow(_search_documents(context.broadcast(first)), schema)
     else:
+        # Rows keep their stored numbers in all passes, and one part of the benchmark is held at a time.
+        stage = Staged(documents.sparkSession, "benchmark-passages")
+        row = F.struct("id", F.monotonically_increasing_id().alias("row")).alias("id")
+        numbered = stage.write(chosen.select(row, "text"))
         by_row = f"id struct<id:{kind},row:bigint>, " + schema.split(", ", 1)[1]
-        parts = [
-            keyed.select(F.struct("id", "row").alias("id"), "text").mapInArrow(run, by_row) for keyed, run in found
-        ]
-        result = parts[0]
-        for part in parts[1:]:
-            result = result.unionByName(part)
+        result = None
+        for suffixes in chain([first, second], parts):
+            shared = context.broadcast(suffixes)
+            found = stage.write(numbered.mapInArrow(_search_documents(shared), by_row))
+            shared.destroy()
+            result = found if result is None else result.unionByName(found)
         result = result.groupBy("id").agg(
             F.max("n_words").alias("n_words"), F.flatten(F.collect_list("passages")).alias("passages")
         ).withColumn("id", F.col("id.id"))

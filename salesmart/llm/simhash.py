@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import in_groups, texts_of
-from salesmart.llm.components import connected_components
 from salesmart.llm.staging import Staged
+from salesmart.operators.components import connected_components
 
 #: Blocks of a fingerprint. More blocks make buckets of fewer fingerprints but more of them.
 BLOCKS = 6

@@ -1,52 +1,49 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Tell the rows of a table apart, and drop some of them where they lie."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import shared_dir
-
-
-class Staged:
-    """Write results so that what follows reads them instead of computing them again.
-
-    Written tables survive lost executors. ``drop`` removes a table that this
-    object wrote and that nothing will read again.
-    """
-
-    def __init__(self, spark, name: str):
-        self.spark, self.base = spark, shared_dir(spark, name, uuid.uuid4().hex)
-        self.count = 0
+from salesmart.operators.staging import Staged
 
-    def write(self, df: DataFrame) -> DataFrame:
-        self.count += 1
-        df.write.parquet(f"{self.base}/{self.count}")
-        return self.spark.read.schema(df.schema).parquet(f"{self.base}/{self.count}")
 
-    def drop(self, number: int) -> None:
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.base}/{number}")
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+def _free_name(df: DataFrame, name: str) -> str:
+    while name in df.columns:
+        name += "_"
+    return name
 
 
 def with_row_key(df: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, str]:
-    """Write ``df`` with a column that tells all rows apart, repeated ones too, and orders them by id.
+    """``df`` with a column that tells all rows apart, repeated ones too, and orders them by id, null ids last.
 
-    The rows are numbered once and stored with their numbers: how many
-    partitions a table is read in depends on the executors of the moment, so
-    numbers given again in another pass could mean other rows. Returns the
-    stored rows and the name of the column.
+    Rows of a stored table are known by their file and their place in it, which
+    stay the same however many executors read it. Rows of anything else are
+    numbered and stored first, since numbers given again in another pass could
+    mean other rows. Returns the rows and the name of the column.
     """
-    name = "row_key"
-    while name in df.columns:
-        name += "_"
-    key: Column = F.struct(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"))
-    return Staged(df.sparkSession, "numbered-rows").write(df.withColumn(name, key)), name
+    name = _free_name(df, "row_key")
+    missing = F.col(id_col).isNull().alias("missing")
+    try:
+        place = df.metadataColumn("_metadata")
+        file, row = F.xxhash64(place["file_path"]), place["row_index"]
+        return df.withColumn(name, F.struct(missing, F.col(id_col).alias("id"), file.alias("file"), row.alias("row"))), name
+    except AnalysisException:  # not read from files
+        row = F.monotonically_increasing_id()
+        key = F.struct(missing, F.col(id_col).alias("id"), F.lit(0).cast("long").alias("file"), row.alias("row"))
+        return Staged(df.sparkSession, "numbered-rows").write(df.withColumn(name, key)), name
 
 
 def only_rows(df: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
-    """``df`` without the rows whose ``key`` from ``with_row_key`` is in ``dropped``, and without that column."""
-    gone = dropped.select(F.col(f"{dropped.columns[0]}.row").alias("_gone_row"))
-    return df.join(gone, F.col(f"{key}.row") == F.col("_gone_row"), "left_anti").drop(key)
+    """``df`` without the rows whose ``key`` from ``with_row_key`` is in ``dropped``, and without that column.
+
+    The dropped keys are stored first. Their size is known then, and unless there
+    are very many, Spark sends them to the rows instead of shuffling the rows.
+    """
+    column = F.col(dropped.columns[0])
+    gone = Staged(df.sparkSession, "dropped-rows").write(dropped.select(column["file"].alias("file"), column["row"].alias("row")))
+    file, row = _free_name(df, "gone_file"), _free_name(df, "gone_row")
+    gone = gone.toDF(file, row)
+    same = (F.col(key)["file"] == F.col(file)) & (F.col(key)["row"] == F.col(row))
+    return df.join(gone, same, "left_anti").drop(key)

@@ -50,7 +50,9 @@ def learn(
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
         F.length("text") <= SAMPLE_CHARS
     )
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "label").collect()
+    # A repeated id teaches once, so the driver gets as many texts as there are chosen ids.
+    one = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
+    rows = one.collect()
     rows.sort(key=lambda row: (row.id, row.text))
     return net.train([words_of(row.text) for row in rows], np.array([row.label for row in rows], np.float32))
 

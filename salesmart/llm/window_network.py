@@ -1,9 +1,9 @@
-"""A network in numpy that predicts a word from the words on both sides.
+"""A network in numpy that tells from the words on both sides which frequent word would stand there.
 
 The word itself is masked. The vectors of the ``SIDE`` words before and after
 it, each with weights for its place, add up to a hidden layer, which gives the
-chances of the word's class. Within its class, a word's chance is its share of
-the class in the whole corpus.
+chances of a few classes of words. The likeliest of them is the state of the
+context, which tells the language and the kind of word that is due.
 """
 
 from __future__ import annotations
@@ -11,10 +11,11 @@ from __future__ import annotations
 import numpy as np
 
 #: Words read on each side, size of a word's vector and of the hidden layer.
-SIDE, WIDTH, HIDDEN = 2, 16, 16
+SIDE, WIDTH, HIDDEN = 4, 8, 16
 #: Rows of the table of word vectors; words share them by hash.
 ROWS = 1 << 14
-CLASSES = 32
+#: Classes of words. The most frequent words have one each, the others share the rest.
+CLASSES, OWN = 32, 28
 _PLACES = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 
 
@@ -42,20 +43,21 @@ def projected(weights: dict) -> np.ndarray:
     return np.einsum("rw,pwh->prh", weights["words"], weights["places"], optimize=True)
 
 
-def class_logs(weights: dict, table: np.ndarray, text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log chances of every class at the places ``at``, and the hidden layer there."""
-    hidden = np.tile(weights["hidden"], (len(at), 1))
-    for place, part in zip(_PLACES, table):
-        hidden += part[text[at + place]]
-    np.tanh(hidden, out=hidden)
-    logits = hidden @ weights["out"] + weights["classes"]
-    logits -= logits.max(axis=1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(axis=1, keepdims=True))
-    return logits, hidden
+def states(weights: dict, table: np.ndarray, text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The state of the context at each of the places ``at``: the frequent word that fits best."""
+    found = np.empty(len(at), np.uint8)
+    for first in range(0, len(at), 8192):
+        here = at[first : first + 8192]
+        hidden = np.tile(weights["hidden"], (len(here), 1))
+        for place, part in zip(_PLACES, table):
+            hidden += part[text[here + place]]
+        logits = np.tanh(hidden) @ weights["out"][:, :OWN] + weights["classes"][:OWN]
+        found[first : first + 8192] = logits.argmax(axis=1)
+    return found
 
 
 def train(
-    weights: dict, text: np.ndarray, at: np.ndarray, classes: np.ndarray, batch: int = 1024, rate: float = 0.2
+    weights: dict, text: np.ndarray, at: np.ndarray, classes: np.ndarray, batch: int = 2048, rate: float = 1.5
 ) -> None:
     """One pass of gradient descent over the words at ``at``, whose classes are given; changes ``weights``."""
     for first in range(0, len(at), batch):

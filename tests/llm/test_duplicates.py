@@ -9,7 +9,7 @@ import xxhash
 from tests.llm.rows import documents, plain, same_rows
 
 from salesmart.llm import chunk_dedup, simhash
-from salesmart.llm.components import connected_components
+from salesmart.operators.components import connected_components
 from salesmart.llm.staging import only_rows, with_row_key
 
 

@@ -1,16 +1,17 @@
 """Trained operators, on made-up texts and pages whose answers are known."""
 
 import random
+from collections import Counter
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tests.llm.rows import documents
+from tests.llm.rows import documents, plain
 
 import corpus_pipeline
-from salesmart.llm import gated_network, html_text, language_scores, toxicity
-from salesmart.llm.batches import word_hashes
+from salesmart.llm import gated_network, html_text, language_scores, toxicity, window_network
+from salesmart.llm.batches import word_hashes, words_of
 from tests.conftest import data_dir
 
 
@@ -105,20 +106,47 @@ def test_language_scores(spark):
     assert language_scores.language_scores(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("frequent", [1 << 20, 2])
-def test_words_of_one_bucket_have_their_own_counts(spark, monkeypatch, frequent):
-    # With 2, only the common word is frequent and the rare one's count is joined.
+@pytest.mark.parametrize("frequent", [1 << 20, 50])
+def test_language_scores_word_by_word(spark, monkeypatch, frequent):
+    """Each word by itself in plain Python, with the same weights. With 50, most chances are joined."""
     monkeypatch.setattr(language_scores, "FREQUENT", frequent)
-    names, seen = [f"x{i}" for i in range(10_000)], {}
-    for name, bucket in zip(names, (word_hashes(names)[0] >> np.uint64(64 - language_scores.BUCKET_BITS)).tolist()):
-        if bucket in seen:
-            break
-        seen[bucket] = name
-    common, rare = seen[bucket], name
-    rows = [(1, common), (2, rare), (3, rare), (4, " ".join([common] * 999)), (5, "some other words")]
-    df = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r.log_likelihood for r in language_scores.language_scores(df).collect()}
-    assert found[1] - found[2] == pytest.approx(np.log(1000 / 2), abs=1e-4)
+    weights = window_network.new_weights(3)
+    df = documents(spark).where(F.length("text").isNull() | (F.length("text") < 2000))
+    places, seen, words_seen, states_seen = [], Counter(), Counter(), Counter()
+    for doc_id, text in plain(df):
+        words = words_of(text)
+        rows = (word_hashes([text])[0] >> np.uint64(64 - language_scores.BUCKET_BITS)) % np.uint64(window_network.ROWS)
+        states = []
+        for i in range(len(words)):
+            hidden = weights["hidden"].copy()
+            around = [*range(i - window_network.SIDE, i), *range(i + 1, i + window_network.SIDE + 1)]
+            for part, at in zip(weights["places"], around):
+                hidden += weights["words"][int(rows[at]) if 0 <= at < len(words) else -1] @ part
+            logits = np.tanh(hidden) @ weights["out"] + weights["classes"]
+            states.append(int(logits[: window_network.OWN].argmax()))
+        places.append((doc_id, list(zip(words, states))))
+        seen.update(zip(words, states))
+        words_seen.update(words)
+        states_seen.update(states)
+    expected = []
+    for doc_id, own in places:
+        chances = [
+            0.9 * (seen[w, s] - 1) / max(states_seen[s] - 1, 1) + 0.1 * words_seen[w] / words_seen.total() for w, s in own
+        ]
+        expected.append((str(doc_id), len(own), float(np.log(chances).sum())))
+    found = language_scores.language_scores(df, weights=weights).collect()
+    got = sorted((str(r.doc_id), r.n_words, r.log_likelihood) for r in found)
+    for one, other in zip(got, sorted(expected), strict=True):
+        assert one[:2] == other[:2] and one[2] == pytest.approx(other[2], rel=1e-4, abs=1e-4)
+
+
+def test_language_scores_beat_word_frequency(spark):
+    """Stored texts are in several languages, which only the words around a place give away."""
+    df = spark.read.parquet(f"{data_dir('sf0.1')}/documents.parquet")
+    total = language_scores.language_scores(df).agg(F.sum("log_likelihood"), F.sum("n_words")).first()
+    counts = np.unique(word_hashes([text for _, text in plain(df)])[0], return_counts=True)[1]
+    by_frequency = -(counts * np.log(counts / counts.sum())).sum() / counts.sum()
+    assert -total[0] / total[1] < by_frequency - 0.4
 
 
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
@@ -137,3 +165,43 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
             assert docs.groupBy("text").count().where("count > 1").count() == 0
         assert stage(spark, spark.read.parquet(f"{tmp_path}/{number}").limit(0), folder).count() == 0
     assert docs.where("doc_id is not null and token_ids is null").count() == 0
+
+
+#: Made-up passage of 60 words that a document repeats from the benchmark.
+PASSAGE = " ".join(f"question{i}" for i in range(60))
+
+
+def survivors(spark, tmp_path, stage, rows, stored):
+    """Ids that a stage keeps, with columns that clash; the rows come from files or not."""
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = docs.withColumns({n: F.lit(1) for n in ["_gone_row", "gone_row", "row_key", "_metadata", "file", "row", "id"][: 7 if not stored else 3]})
+    if stored:
+        docs.repartition(3).write.parquet(f"{tmp_path}/documents")
+        docs = spark.read.parquet(f"{tmp_path}/documents")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    return Counter(r.doc_id for r in dict(corpus_pipeline.STAGES)[stage](spark, docs, str(tmp_path)).select("doc_id").collect())
+
+
+@pytest.mark.parametrize("stored", [True, False])
+@pytest.mark.parametrize(
+    ("stage", "rows", "kept"),
+    [
+        (
+            "exact duplicates",
+            [(None, "a b"), (7, "a  b"), (5, "a b"), (5, "a b"), (8, "a c"), (None, "x"), (None, "x"), (3, None), (2, "")],
+            [5, 8, None, 2],
+        ),
+        (
+            "near duplicates",
+            [(None, "same words here"), (7, "SAME words here"), (5, "same words here"), (9, "quite another text"), (3, None), (2, " ")],
+            [5, 9, 2],
+        ),
+        (
+            "benchmark contamination",
+            [(1, PASSAGE), (None, "so " + PASSAGE), (2, "clean text"), (2, "clean text"), (3, None), (4, ""), (5, PASSAGE[:60])],
+            [2, 2, 3, 4, 5],
+        ),
+    ],
+)
+def test_which_documents_a_stage_keeps(spark, tmp_path, stage, rows, kept, stored):
+    assert survivors(spark, tmp_path, stage, rows, stored) == Counter(kept)
