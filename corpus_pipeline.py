@@ -28,21 +28,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each set of equal texts, the one with the smallest id; repeated rows go too."""
+    """One document of each set of equal texts, the one with the smallest id; repeated rows go too.
+
+    Null texts are equal to empty ones. A document without an id stays only if all of its set have none.
+    """
     rows, key = with_row_key(docs)
     found = chunk_dedup.exact_duplicates(rows, id_col=key)
     return only_rows(rows, key, found.where(~F.col("kept")).select(key))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose fingerprints link up, the one with the smallest id."""
+    """One document of each group whose fingerprints link up, the one with the smallest id.
+
+    Null, empty and blank texts form one group or join one. A document without
+    an id stays only if all of its group have none.
+    """
     rows, key = with_row_key(docs)
     found = simhash.near_duplicates(rows, shingle=3, distance=3, id_col=key)
     return only_rows(rows, key, found.where(F.col(key) != F.col("component_id")).select(key))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those of which benchmark passages make up a twentieth or more."""
+    """Documents without those of which benchmark passages make up a twentieth or more.
+
+    Null and empty texts stay, and ids don't matter.
+    """
     rows, key = with_row_key(docs)
     found = contamination.find_passages(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=key)
     hit = contamination.is_contaminated(F.col("n_hit"), F.col("n_words"))
@@ -50,7 +60,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``token_ids``, ``token_ends`` and ``text``, as the ids decode to it, of every document."""
+    """``doc_id``, ``token_ids``, ``token_ends`` and ``text``, as the ids decode to it, of every document.
+
+    Null and empty texts have no tokens and decode to an empty text; null ids are kept.
+    """
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks, out_col="text")
     return decoded.withColumn("text", F.col("text").cast("string"))
