@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from salesmart.llm.batches import texts_of
 from salesmart.llm.html_blocks import FEATURES, MARKUP, Block, blocks_of
 
-#: Pages to learn from, and how long they may be.
-SAMPLE_ROWS, SAMPLE_CHARS = 400, 100_000
+#: Pages to learn from, and how many blocks of each; a page with more gives blocks spread evenly over it.
+SAMPLE_ROWS, SAMPLE_BLOCKS = 400, 1_000
 #: Cost of a cut between blocks of the same parent; it halves with every step between their parents.
 SMOOTHNESS = 0.5
 #: Where learning starts, and what holds if no page marks up its article; in the order of FEATURES.
@@ -34,20 +34,31 @@ FIRST_WEIGHTS = (3.0, -5.0, 1.0, -5.0, -3.0, 2.0, 1.0, 1.0, -1.5)
 
 def learn(pages: DataFrame, html_col: str = "html", sample_rows: int = SAMPLE_ROWS) -> np.ndarray:
     """Weights of the block classifier, from up to ``sample_rows`` different pages drawn by a hash."""
-    page = F.col(html_col).cast("string")
-    some = pages.select(page.alias("html")).where(F.length("html") <= SAMPLE_CHARS)
-    # Hashes alone are sorted, and only the chosen pages are sent to the driver.
+    some = pages.select(F.col(html_col).cast("string").alias("html")).where("html IS NOT NULL")
     hashed = some.withColumn("hash", F.xxhash64("html"))
+    # Hashes alone are sorted, and tasks send blocks' features to the driver instead of pages.
     chosen = hashed.select("hash").distinct().orderBy("hash").limit(sample_rows).agg(F.max("hash")).first()[0]
     if chosen is None:
         return fit(np.empty((0, len(FEATURES))))
-    rows = sorted(hashed.where(F.col("hash") <= chosen).dropDuplicates(["hash"]).collect(), key=lambda r: r.hash)
-    features = []
-    for row in rows:
-        own = [block.features for block in blocks_of(row.html)]
-        if any(x[0] for x in own):
-            features += own
-    return fit(np.array(features).reshape(-1, len(FEATURES)))
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [sampled_features(page) for page in texts_of(batch.column(1))]
+            columns = [batch.column(0), pa.array(found, pa.list_(pa.list_(pa.float64())))]
+            yield pa.RecordBatch.from_arrays(columns, names=["hash", "blocks"])
+
+    rows = hashed.where(F.col("hash") <= chosen).select("hash", "html").dropDuplicates(["hash"])
+    taught = rows.mapInArrow(features, "hash bigint, blocks array<array<double>>").collect()
+    blocks = [block for row in sorted(taught, key=lambda r: r.hash) for block in row.blocks]
+    return fit(np.array(blocks).reshape(-1, len(FEATURES)))
+
+
+def sampled_features(page: str) -> list[list[float]]:
+    """Features of up to ``SAMPLE_BLOCKS`` blocks of a page; none if it doesn't mark up its article."""
+    own = [[float(x) for x in block.features] for block in blocks_of(page)]
+    if not any(x[0] for x in own):
+        return []
+    return [own[i * len(own) // SAMPLE_BLOCKS] for i in range(SAMPLE_BLOCKS)] if len(own) > SAMPLE_BLOCKS else own
 
 
 def fit(features: np.ndarray, steps: int = 300) -> np.ndarray:

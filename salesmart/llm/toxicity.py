@@ -17,12 +17,22 @@ from pyspark.sql import functions as F
 from salesmart.llm import gated_network as net
 from salesmart.llm.batches import in_groups, words_of
 
-#: Labelled documents to learn from, of each kind, and how long they may be.
-SAMPLE_ROWS, SAMPLE_CHARS = 2_000, 20_000
+#: Labelled documents to learn from, of each kind.
+SAMPLE_ROWS = 2_000
+#: Longer texts teach by this many stretches of so many characters, spread evenly from start to end.
+STRETCHES, STRETCH_CHARS = 20, 1_000
 #: Words whose inputs a worker keeps, at some 300 bytes each.
 WORDS_KEPT = 200_000
 
 
+def excerpt(text: Column) -> Column:
+    """A text to learn from: whole, or for a long one its stretches, joined by blanks."""
+    size = F.length(text)
+    starts = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda i: F.floor(i * (size - STRETCH_CHARS) / (STRETCHES - 1)))
+    parts = F.transform(starts, lambda at: F.substring(text, at.cast("int") + 1, F.lit(STRETCH_CHARS)))
+    return F.when(size > STRETCHES * STRETCH_CHARS, F.array_join(parts, " ")).otherwise(text)
+
+
 def learn(
     documents: DataFrame,
     labels: DataFrame,
@@ -35,8 +45,8 @@ def learn(
     """Train on up to ``sample_rows`` documents of each label, drawn by a hash of their ids.
 
     ``usable`` is a condition on the labels' ids. Rows with a null id, text or
-    label and texts over ``SAMPLE_CHARS`` characters are passed over here, not
-    when scoring. Without any sample all texts score alike.
+    label are passed over here, not when scoring. Long texts teach by an
+    ``excerpt``. Without any sample all texts score alike.
     """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     if usable is not None:
@@ -47,9 +57,8 @@ def learn(
         some = known.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(sample_rows)
         chosen = some if chosen is None else chosen.unionByName(some)
     # At most two times sample_rows ids, so the texts aren't shuffled.
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(
-        F.length("text") <= SAMPLE_CHARS
-    )
+    texts = documents.select(F.col(id_col).alias("id"), excerpt(F.col(text_col).cast("string")).alias("text"))
+    texts = texts.where("text IS NOT NULL")
     # A repeated id teaches once, so the driver gets as many texts as there are chosen ids.
     one = texts.join(F.broadcast(chosen), "id").groupBy("id").agg(F.min("text").alias("text"), F.min("label").alias("label"))
     rows = one.collect()

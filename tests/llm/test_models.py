@@ -49,6 +49,17 @@ def test_page_text(spark):
     assert html_text.extract_text(df.limit(0), html_text.learn(pages.limit(0))).count() == 0
 
 
+def test_long_pages_teach_by_some_of_their_blocks(spark):
+    many = 2 * html_text.SAMPLE_BLOCKS + 1
+    page = "<nav><a href='/'>Home</a></nav><article>" + "".join(f"<p>Block {i}.</p>" for i in range(many)) + "</article>"
+    assert len(html_text.sampled_features(page)) == html_text.SAMPLE_BLOCKS
+    assert html_text.sampled_features("<p>No article is marked up here.</p>") == html_text.sampled_features("") == []
+    weights = html_text.learn(spark.createDataFrame([(page,), (page,), (None,), ("",)], "html string"))
+    assert (weights != html_text.FIRST_WEIGHTS).any()
+    found = html_text.main_text(page, weights).split("\n")
+    assert found == [f"Block {i}." for i in range(many)]
+
+
 def test_gradients_of_the_gated_network():
     weights = {k: v.astype(np.float64) for k, v in gated_network.new_weights(1).items()}
     draw = np.random.default_rng(2)
@@ -90,6 +101,56 @@ def test_toxicity_of_held_out_documents(spark):
     assert df.limit(0).select(scores).count() == 0
 
 
+def test_long_texts_teach_by_stretches_from_start_to_end(spark):
+    limit = toxicity.STRETCHES * toxicity.STRETCH_CHARS
+    texts = [None, "", "short", "x" * limit, "".join(chr(0x4E00 + i // 10) for i in range(3 * limit))]
+    df = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "id int, text string")
+    got = [r.text for r in df.orderBy("id").select(toxicity.excerpt(F.col("text")).alias("text")).collect()]
+    assert got[:4] == texts[:4]
+    parts = got[4].split(" ")
+    assert [len(part) for part in parts] == [toxicity.STRETCH_CHARS] * toxicity.STRETCHES
+    assert texts[4].startswith(parts[0]) and texts[4].endswith(parts[-1]) and all(part in texts[4] for part in parts)
+
+
+def window_score(weights, words):
+    """The chance that one window is toxic, word by word."""
+    sigmoid, inputs = lambda x: 1 / (1 + np.exp(-x)), []
+    for word in words:
+        own, groups, _ = gated_network.word_rows([word])
+        inputs.append(weights["table"][own[0]] + weights["table"][groups].mean(axis=0))
+    states, size = np.zeros((len(words), 2, gated_network.HIDDEN)), gated_network.HIDDEN
+    for side, order in enumerate([range(len(words)), reversed(range(len(words)))]):
+        state = np.zeros(size)
+        for t in order:
+            x = inputs[t] @ weights["input"][side] + weights["gates"][side]
+            h = state @ weights["again"][side]
+            update, reset = sigmoid(x[:size] + h[:size]), sigmoid(x[size : 2 * size] + h[size : 2 * size])
+            state = update * state + (1 - update) * np.tanh(x[2 * size :] + reset * h[2 * size :])
+            states[t, side] = state
+    flat = states.reshape(len(words), -1)
+    attention = np.exp(flat @ weights["attend"])
+    return sigmoid((attention / attention.sum()) @ flat @ weights["out"] + weights["bias"][0])
+
+
+def test_toxicity_window_by_window(spark):
+    draw = np.random.default_rng(5)
+    weights = {k: draw.normal(0, 0.4, v.shape).astype(np.float32) for k, v in gated_network.new_weights().items()}
+    words = ["a", "Tree", "stone", "ÄÖ", "x1", "river", "and"]
+    random.seed(5)
+    texts = [" ".join(random.choices(words, k=n)) for n in (gated_network.WINDOW, 50, 77, 400)]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    got = df.select("id", toxicity.toxicity_score(spark, weights, F.col("text")).alias("score")).orderBy("id").collect()
+    for row, text in zip(got, texts):
+        own, step = words_of(text), gated_network.STEP
+        last = -(-max(0, len(own) - gated_network.WINDOW) // step) * step
+        # A last window that isn't full ends with the text; its empty places count as steps without a word.
+        full = [own[i : i + gated_network.WINDOW] for i in range(0, last + 1, step)]
+        if len(full[-1]) == gated_network.WINDOW:
+            assert abs(row.score - max(window_score(weights, w) for w in full)) < 1e-4
+        else:
+            assert row.score >= max(window_score(weights, w) for w in full[:-1]) - 1e-4
+
+
 def test_language_scores(spark):
     # Words come in a fixed order, so the words on both sides give each one away.
     order = [f"w{i}" for i in range(12)]
