@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Characters of text that array code works on at once. It bounds a task's
 #: memory; a single longer text is still handled whole.
@@ -18,16 +19,28 @@ def texts_of(column: pa.Array) -> list[str]:
     return [text or "" for text in column.to_pylist()]
 
 
-def in_groups(texts: list[str], limit: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:
-    """Neighbouring texts as (first, end) so that a group holds about ``limit`` characters."""
-    first = size = 0
-    for i, text in enumerate(texts):
-        if i > first and size + len(text) > limit:
+def grouped(sizes: Iterable[int], limit: int) -> Iterator[tuple[int, int]]:
+    """Neighbouring rows of the given sizes as (first, end) so that a group holds about ``limit``."""
+    first = size = end = 0
+    for i, n in enumerate(sizes):
+        if i > first and size + n > limit:
             yield first, i
             first, size = i, 0
-        size += len(text) + 1
-    if texts:
-        yield first, len(texts)
+        size += n + 1
+        end = i + 1
+    if end:
+        yield first, end
+
+
+def in_groups(texts: list[str], limit: int = CHARS_AT_ONCE) -> Iterator[tuple[int, int]]:
+    """Neighbouring texts as (first, end) so that a group holds about ``limit`` characters."""
+    return grouped(map(len, texts), limit)
+
+
+def text_groups(column: pa.Array, limit: int) -> Iterator[tuple[int, int, list[str]]]:
+    """First and end row and the texts of groups of about ``limit`` bytes; only one group at a time becomes strings."""
+    for first, end in grouped(pc.fill_null(pc.binary_length(column), 0).to_pylist(), limit):
+        yield first, end, texts_of(column.slice(first, end - first))
 
 
 # Bytes that belong to words stay, in lower case; others become blanks.

@@ -9,22 +9,25 @@ per Python worker, of bounded size, and most pieces cost one lookup.
 from __future__ import annotations
 
 import base64
+import struct
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import in_groups, texts_of
+from salesmart.llm.batches import grouped, in_groups, text_groups
 from salesmart.llm.pretokens import piece_starts
 
-#: Pieces whose ids a worker keeps; beyond that the table starts anew.
-PIECES_KEPT = 200_000
+#: Pieces whose ids a worker keeps at most.
+PIECES_KEPT = 400_000
+#: Bytes of text that are encoded or decoded at once. It bounds a worker's memory; a longer text is still handled whole.
+BYTES_AT_ONCE = 1 << 19
 #: How pieces look; one piece alone is one match.
 PIECE_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -32,16 +35,24 @@ PIECE_PATTERN = (
 
 
 class PieceTable(dict):
-    """Ids of each piece as little-endian 32-bit numbers; unknown pieces are merged when asked for."""
+    """Ids of each piece as little-endian 32-bit numbers; unknown pieces are merged when asked for.
+
+    Once half of the places are taken, the pieces found so far are set aside,
+    and those not asked for again by the next time are dropped.
+    """
 
     def __init__(self, merge: Callable[[str], list[int]], kept: int = PIECES_KEPT):
         super().__init__()
-        self.merge, self.kept = merge, kept
+        self.merge, self.kept, self.aside = merge, kept, {}
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= self.kept:
+        if 2 * len(self) >= self.kept:
+            self.aside = dict(self)
             self.clear()
-        ids = np.array(self.merge(piece), "<u4").tobytes()
+        ids = self.aside.get(piece)
+        if ids is None:
+            merged = self.merge(piece)
+            ids = struct.pack(f"<{len(merged)}I", *merged)
         self[piece] = ids
         return ids
 
@@ -113,9 +124,8 @@ def encode(df: DataFrame, ranks: str, id_col: str = "doc_id", text_col: str = "t
         path = SparkFiles.get(name)
         table, lengths = _table(path), _token_bytes(path)[2]
         for batch in batches:
-            texts = texts_of(batch.column(1))
-            for first, end in in_groups(texts, 1 << 21):
-                ids = id_lists(list(encode_texts(texts[first:end], table)))
+            for first, end, texts in text_groups(batch.column(1), BYTES_AT_ONCE):
+                ids = id_lists(list(encode_texts(texts, table)))
                 ends = np.cumsum(lengths[ids.values.to_numpy()])
                 bounds = ids.offsets.to_numpy()
                 base = np.append(0, ends)[bounds[:-1]]
@@ -145,19 +155,23 @@ def decode(df: DataFrame, ranks: str, ids_col: str = "token_ids", out_col: str =
     """
     name = share_file(df, ranks)
 
-    @F.pandas_udf("binary")
-    def joined(lists: pd.Series) -> pd.Series:
+    @F.arrow_udf("binary")
+    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         data, starts, lengths = _token_bytes(SparkFiles.get(name))
-        out, rows = [], [x if x is not None else () for x in lists]
-        for ids in rows:
-            ids = np.asarray(ids, np.int64)
-            if len(ids) and (ids.min() < 0 or ids.max() >= len(lengths)):
-                raise ValueError("an id lies outside the vocabulary")
-            n = lengths[ids]
-            ends = np.cumsum(n)
-            # Byte k of the text is byte k - (token's start in the text) of its token.
-            at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[ids] - (ends - n), n)
-            out.append(data[at].tobytes())
-        return pd.Series(out, dtype=object)
+        for lists in batches:
+            sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+            for first, end in grouped(sizes.tolist(), BYTES_AT_ONCE // 4):
+                ids = lists.slice(first, end - first).flatten()
+                if ids.null_count or len(ids) and (pc.min(ids).as_py() < 0 or pc.max(ids).as_py() >= len(lengths)):
+                    raise ValueError("an id lies outside the vocabulary")
+                ids = ids.to_numpy()
+                n = lengths[ids]
+                ends = np.cumsum(n)
+                # Byte k of the group is byte k - (token's start in the group) of its token.
+                at = np.arange(n.sum()) + np.repeat(starts[ids] - (ends - n), n)
+                bounds = np.append(0, ends)[np.append(0, np.cumsum(sizes[first:end]))].astype(np.int32)
+                yield pa.BinaryArray.from_buffers(
+                    pa.binary(), end - first, [None, pa.py_buffer(bounds), pa.py_buffer(data[at])]
+                )
 
     return df.withColumn(out_col, joined(F.col(ids_col)))

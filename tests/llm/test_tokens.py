@@ -4,13 +4,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tests.llm.rows import documents, plain, same_rows
 from tokenizers import Tokenizer
 
 from salesmart.llm import byte_bpe, record_files
-from salesmart.llm.batches import tokenizer_file
+from salesmart.llm.batches import text_groups, tokenizer_file
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +29,32 @@ def test_pieces_of_random_texts(library):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text), repr(text)
 
 
+def test_pieces_in_use_are_merged_once():
+    merged = []
+    table = byte_bpe.PieceTable(lambda piece: merged.append(piece) or [1], kept=10)
+    for i in range(100):
+        assert table[" the"] == table[str(i)] == b"\1\0\0\0"
+        assert len(table) + len(table.aside) <= 10
+    assert merged.count(" the") == 1
+
+
+def test_few_texts_become_strings_at_once():
+    texts = ["é" * 50, None, *["a" * 100] * 7, "b" * 1000, ""]
+    groups = list(text_groups(pa.array(texts), 250))
+    assert [text for *_, group in groups for text in group] == [text or "" for text in texts]
+    assert all(len(group) == end - first for first, end, group in groups)
+    assert all(sum(len(t.encode()) for t in group) <= 250 or len(group) == 1 for *_, group in groups)
+
+
+def test_decode_more_than_is_decoded_at_once(spark):
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
+    texts = [f"{i} ñandú " * 30_000 for i in range(6)] + ["", None, "end"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    encoded = byte_bpe.encode(df, ranks).selectExpr("doc_id", "if(doc_id = 7, null, token_ids) token_ids")
+    found = {row.doc_id: bytes(row.decoded).decode() for row in byte_bpe.decode(encoded, ranks).collect()}
+    assert found == {i: text or "" for i, text in enumerate(texts)}
+
+
 def test_encode_and_decode_documents(spark, library):
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     df = documents(spark)
