@@ -35,8 +35,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from salesmart.llm.batches import texts_of
-from salesmart.llm.byte_bpe import PieceTable, encode_texts, id_lists, share_file
+from salesmart.llm.batches import text_groups
+from salesmart.llm.byte_bpe import BYTES_AT_ONCE, PieceTable, encode_texts, id_lists, share_file
 
 _LENGTH, _SUM, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<q?B")
 INDEX_COLUMNS = "doc_id bigint, file string, offset bigint, length bigint, n_tokens bigint"
@@ -138,17 +138,17 @@ def write_records(
                 if sink is None:
                     system.create_dir(base, recursive=True)
                     sink = system.open_output_stream(f"{base}/{file}")
-                doc_ids, texts = batch.column(0).to_pylist(), texts_of(batch.column(1))
-                rows = []
-                for doc_id, ids in zip(doc_ids, encode(texts)):
-                    record = frame(doc_id, ids + end, width)
-                    sink.write(record)
-                    rows.append((doc_id, file, offset, len(record), (len(ids) + len(end)) // 4))
-                    offset += len(record)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.string(), *[pa.int64()] * 3))],
-                    names=["doc_id", "file", "offset", "length", "n_tokens"],
-                )
+                for first, end_row, texts in text_groups(batch.column(1), BYTES_AT_ONCE):
+                    rows = []
+                    for doc_id, ids in zip(batch.column(0).slice(first, end_row - first).to_pylist(), encode(texts)):
+                        record = frame(doc_id, ids + end, width)
+                        sink.write(record)
+                        rows.append((doc_id, file, offset, len(record), (len(ids) + len(end)) // 4))
+                        offset += len(record)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.string(), *[pa.int64()] * 3))],
+                        names=["doc_id", "file", "offset", "length", "n_tokens"],
+                    )
         finally:
             if sink is not None:
                 sink.close()
