@@ -40,7 +40,8 @@ def padded(rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def projected(weights: dict) -> np.ndarray:
     """What each row of the table adds to the hidden layer at each place."""
-    return np.einsum("rw,pwh->prh", weights["words"], weights["places"], optimize=True)
+    # Rows have to lie in one piece, since they are picked one by one.
+    return np.ascontiguousarray(np.einsum("rw,pwh->prh", weights["words"], weights["places"], optimize=True))
 
 
 def states(weights: dict, table: np.ndarray, text: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -63,7 +64,7 @@ def train(
     for first in range(0, len(at), batch):
         here, wanted = at[first : first + batch], classes[first : first + batch]
         around = text[here[:, None] + _PLACES]
-        vectors = weights["words"][around]
+        vectors = np.take(weights["words"], around, axis=0, mode="clip")
         hidden = np.tanh(
             vectors.reshape(len(here), -1) @ weights["places"].reshape(-1, HIDDEN) + weights["hidden"]
         )
@@ -79,8 +80,9 @@ def train(
         weights["places"] -= (vectors.reshape(len(here), -1).T @ to_hidden).reshape(weights["places"].shape)
         weights["hidden"] -= to_hidden.sum(axis=0)
         rows = around.ravel()
-        order = np.argsort(rows, kind="stable")
-        starts = np.flatnonzero(np.diff(rows[order], prepend=-1))
-        sums = np.add.reduceat(to_words.reshape(-1, WIDTH)[order], starts, axis=0)
+        order = np.argsort(rows.astype(np.uint16), kind="stable")  # short numbers are sorted by their digits
+        rows = rows[order]
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        sums = np.add.reduceat(np.take(to_words.reshape(-1, WIDTH), order, axis=0, mode="clip"), starts, axis=0)
         # A word's vector takes larger steps: few words of a batch touch it.
-        weights["words"][rows[order][starts]] -= 10 * sums
+        weights["words"][rows[starts]] -= 10 * sums

@@ -266,3 +266,9 @@ def survivors(spark, tmp_path, stage, rows, stored):
 )
 def test_which_documents_a_stage_keeps(spark, tmp_path, stage, rows, kept, stored):
     assert survivors(spark, tmp_path, stage, rows, stored) == Counter(kept)
+
+
+def test_rows_of_the_window_network_s_table_lie_in_one_piece():
+    from salesmart.llm import window_network
+
+    assert window_network.projected(window_network.new_weights()).flags.c_contiguous
