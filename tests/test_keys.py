@@ -1,7 +1,11 @@
+from threading import Barrier
+
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.keys import dense_keys
+from salesmart.operators.parallel import side_by_side
 
 
 def test_dense_keys_equal_global_row_number(spark):
@@ -25,3 +29,19 @@ def test_dense_keys_same_for_repartitioned_input(spark):
     many = dense_keys(df.repartition(7), "k", partitions=4).collect()
     assert sorted(one) == sorted(many)
     assert sorted(r.k for r in one) == list(range(1, 201))
+
+
+def test_distinct_rows_need_no_shuffle_of_their_own(spark):
+    df = spark.createDataFrame([(i % 50, None if i % 3 else "x") for i in range(600)], "a int, b string")
+    rows = dense_keys(df, "key", partitions=4, distinct=True).orderBy("key").collect()
+    assert [r.key for r in rows] == list(range(1, 101))
+    assert {(r.a, r.b) for r in rows} == {tuple(r) for r in df.distinct().collect()}
+    plan = df.repartitionByRange(4, "a", "b").distinct()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+
+
+def test_jobs_run_side_by_side(spark):
+    both = Barrier(2, timeout=30)
+    assert sorted(side_by_side(spark, both.wait, both.wait)) == [0, 1]
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: spark.range(3).count())
