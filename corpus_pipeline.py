@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from salesmart.llm import byte_bpe, chunk_dedup, contamination, queries, simhash, toxicity
 from salesmart.llm.batches import tokenizer_file
-from salesmart.llm.staging import only_rows, with_row_key
+from salesmart.llm.staging import few_rows_at_once, only_rows, with_row_key
+from salesmart.operators.staging import Staged
 from salesmart.session import shared_dir
 
 
@@ -63,10 +64,17 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """``doc_id``, ``token_ids``, ``token_ends`` and ``text``, as the ids decode to it, of every document.
 
     Null and empty texts have no tokens and decode to an empty text; null ids are kept.
+    Encoding and decoding are jobs of their own. In one job, each task would need
+    a Python worker for either at the same time.
     """
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks, out_col="text")
-    return decoded.withColumn("text", F.col("text").cast("string"))
+    stage = Staged(spark, "tokens")
+    with few_rows_at_once(spark):
+        encoded = stage.write(byte_bpe.encode(docs, ranks), compression="zstd")
+        decoded = byte_bpe.decode(encoded, ranks, out_col="text")
+        stored = stage.write(decoded.withColumn("text", F.col("text").cast("string")), compression="zstd")
+    stage.drop(1)  # the ids are in the second table too
+    return stored
 
 
 #: The stages in order. Each function takes a session, the documents so far and

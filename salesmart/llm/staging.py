@@ -1,13 +1,36 @@
-"""Tell the rows of a table apart, and drop some of them where they lie."""
+"""Tell the rows of a table apart, drop some of them where they lie, and send few at once to Python."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.operators.staging import Staged
 
+#: Rows with long values that go to Python in one Arrow batch.
+ROWS_AT_ONCE = 1000
+
+
+@contextmanager
+def few_rows_at_once(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside send at most ``ROWS_AT_ONCE`` rows to Python in one Arrow batch.
+
+    Spark and its Python workers hold whole batches, several at a time, so long
+    texts and lists take much memory otherwise. A smaller setting stays.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(name)
+    if not 0 < int(before) <= ROWS_AT_ONCE:
+        spark.conf.set(name, ROWS_AT_ONCE)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
 
 def _free_name(df: DataFrame, name: str) -> str:
     while name in df.columns:

@@ -20,9 +20,10 @@ class Staged:
         self.spark, self.base = spark, shared_dir(spark, name, uuid.uuid4().hex)
         self.count = 0
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, **options: str) -> DataFrame:
+        """Store ``df`` and return it as a stored table; ``options`` go to Spark's Parquet writer."""
         self.count += 1
-        df.write.parquet(f"{self.base}/{self.count}")
+        df.write.options(**options).parquet(f"{self.base}/{self.count}")
         return self.spark.read.schema(df.schema).parquet(f"{self.base}/{self.count}")
 
     def drop(self, number: int) -> None:

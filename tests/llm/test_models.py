@@ -1,6 +1,7 @@
 """Trained operators, on made-up texts and pages whose answers are known."""
 
 import random
+import re
 from collections import Counter
 from itertools import product
 
@@ -12,6 +13,8 @@ from tests.llm.rows import documents, plain
 import corpus_pipeline
 from salesmart.llm import gated_network, html_text, language_scores, toxicity, window_network
 from salesmart.llm.batches import word_hashes, words_of
+from salesmart.llm.staging import ROWS_AT_ONCE
+from salesmart.operators.staging import Staged
 from tests.conftest import data_dir
 
 
@@ -228,6 +231,26 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
     assert docs.where("doc_id is not null and token_ids is null").count() == 0
 
 
+def test_tokens_are_encoded_and_decoded_in_turn_and_few_rows_at_once(spark, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, jobs, write = spark.conf.get(setting), [], Staged.write
+
+    def noted(self, df, **options):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        jobs.append((len(re.findall("(?:MapInArrow|ArrowEvalPython) ", plan)), int(spark.conf.get(setting))))
+        return write(self, df, **options)
+
+    monkeypatch.setattr(Staged, "write", noted)
+    docs = spark.createDataFrame([(1, "two  words"), (None, "é"), (3, None), (3, "")], "doc_id long, text string")
+    tokens = corpus_pipeline.encode_tokens(spark, docs, "")
+    assert jobs == [(1, ROWS_AT_ONCE)] * 2
+    assert "Arrow" not in tokens._jdf.queryExecution().executedPlan().toString()
+    assert spark.conf.get(setting) == before
+    assert Counter((r.doc_id, r.text, (r.token_ends or [0])[-1]) for r in tokens.collect()) == Counter(
+        [(1, "two  words", 10), (None, "é", 2), (3, "", 0), (3, "", 0)]
+    )
+
+
 #: Made-up passage of 60 words that a document repeats from the benchmark.
 PASSAGE = " ".join(f"question{i}" for i in range(60))
 
